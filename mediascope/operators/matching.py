@@ -1,0 +1,56 @@
+"""Dictionary matching of many places against long texts.
+
+For gazetteers too large for a ``CASE`` chain, an Aho-Corasick automaton scans
+each text once and reports every place occurring in it; the lowest rank wins.
+The automaton is built once per Python worker from a broadcast copy of the
+gazetteer, whose size is checked first.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_GAZETTEER_ROWS = 5_000_000
+
+
+def first_place_match(df: DataFrame, text: str, gazetteer: DataFrame, default: str = "general") -> DataFrame:
+    rows = gazetteer.select("rank", "place", "region").limit(MAX_GAZETTEER_ROWS + 1).collect()
+    if len(rows) > MAX_GAZETTEER_ROWS:
+        raise ValueError("gazetteer too large to broadcast")
+    entries = sorted(((r["rank"], r["place"], r["region"]) for r in rows), key=lambda e: e[0])
+    spark = df.sparkSession
+    shared = spark.sparkContext.broadcast(entries)
+    cache: dict = {}
+
+    def automaton():
+        if "a" not in cache:
+            import ahocorasick
+
+            a = ahocorasick.Automaton()
+            for rank, place, region in shared.value:
+                if place and place not in a:
+                    a.add_word(place, (rank, place, region))
+            a.make_automaton()
+            cache["a"] = a
+        return cache["a"]
+
+    @F.pandas_udf("struct<region:string,matched_place:string>")
+    def match(texts: pd.Series) -> pd.DataFrame:
+        a = automaton()
+        regions, places = [], []
+        for t in texts:
+            best = None
+            if isinstance(t, str):
+                for _, hit in a.iter(t):
+                    if best is None or hit[0] < best[0]:
+                        best = hit
+            regions.append(best[2] if best else default)
+            places.append(best[1] if best else None)
+        return pd.DataFrame({"region": regions, "matched_place": places})
+
+    m = match(F.col(text))
+    return df.withColumn("_m", m).withColumn("region", F.col("_m.region")).withColumn(
+        "matched_place", F.col("_m.matched_place")
+    ).drop("_m")
