@@ -98,32 +98,42 @@ def modularity(edges: DataFrame, membership: DataFrame) -> float:
 def _local_moves(und: DataFrame, memb: DataFrame, k: DataFrame, m2: float, rounds: int, seed: int) -> DataFrame:
     """Louvain's moving phase: vertices join the neighbouring community with the best modularity gain.
 
-    Moves are simultaneous, so only a hashed half of the vertices may move in
-    each round; that keeps neighbours from swapping back and forth.
+    The gain of putting vertex ``i`` into community ``C`` is ``w(i, C) - k_i *
+    tot(C) / 2m`` with ``i`` itself left out of ``tot``. Moves are
+    simultaneous, so only a hashed half of the vertices may move in each round;
+    that keeps neighbours from swapping back and forth. The phase ends after
+    two rounds without a move.
     """
+    idle = 0
     for r in range(rounds):
         tot = memb.join(k, "id").groupBy("community").agg(F.sum("k").alias("tot"))
-        nb = und.join(memb.select(F.col("id").alias("dst"), F.col("community")), "dst")
+        own = (
+            memb.select("id", F.col("community").alias("own")).join(k, "id")
+            .join(tot.select(F.col("community").alias("own"), F.col("tot").alias("own_tot")), "own")
+        )
+        nb = und.join(memb.select(F.col("id").alias("dst"), "community"), "dst")
         w_ic = nb.groupBy(F.col("src").alias("id"), "community").agg(F.sum("weight").alias("w_ic"))
-        own = memb.select("id", F.col("community").alias("own"))
-        cand = (
-            w_ic.join(own, "id").join(k, "id").join(tot, "community")
-            .withColumn("tot_eff", F.when(F.col("community") == F.col("own"), F.col("tot") - F.col("k")).otherwise(F.col("tot")))
-            .withColumn("gain", F.col("w_ic") - F.col("k") * F.col("tot_eff") / F.lit(m2))
+        cand = w_ic.join(own, "id")
+        stay = cand.where(F.col("community") == F.col("own")).select("id", F.col("w_ic").alias("w_own"))
+        move = cand.where(F.col("community") != F.col("own")).join(tot, "community").withColumn(
+            "gain", F.col("w_ic") - F.col("k") * F.col("tot") / F.lit(m2)
+        )
+        best = move.groupBy("id").agg(
+            F.max_by("community", F.struct("gain", "community")).alias("best"), F.max("gain").alias("best_gain")
         )
-        best = cand.groupBy("id").agg(
-            F.max_by(F.struct("gain", F.col("community")), F.struct("gain", F.col("community"))).alias("b")
-        ).select("id", F.col("b.community").alias("best"), F.col("b.gain").alias("best_gain"))
-        stay = cand.where(F.col("community") == F.col("own")).select("id", F.col("gain").alias("own_gain"))
+        stay_gain = F.coalesce("w_own", F.lit(0.0)) - F.col("k") * (F.col("own_tot") - F.col("k")) / F.lit(m2)
         moves = (
-            best.join(stay, "id", "left").join(own, "id")
-            .withColumn("own_gain", F.coalesce("own_gain", F.col("k") * F.lit(0.0) - F.lit(0.0)))
-            .where((F.col("best") != F.col("own")) & (F.col("best_gain") > F.col("own_gain") + F.lit(1e-12)))
-            .where((F.xxhash64(F.col("id"), F.lit(seed + r)) % 2) == 0)
+            best.join(own, "id").join(stay, "id", "left")
+            .where(F.col("best_gain") > stay_gain + F.lit(1e-12))
+            .where(F.abs(F.xxhash64(F.col("id"), F.lit(seed + r))) % 2 == 0)
             .select("id", F.col("best").alias("new"))
-        )
-        if moves.limit(1).count() == 0 and r > 0:
-            break
+        ).checkpoint()
+        if moves.limit(1).count() == 0:
+            idle += 1
+            if idle >= 2:
+                break
+            continue
+        idle = 0
         memb = memb.join(moves, "id", "left").select("id", F.coalesce("new", "community").alias("community")).checkpoint()
     return memb
 
