@@ -95,90 +95,110 @@ def modularity(edges: DataFrame, membership: DataFrame) -> float:
     return inside / m2 - sq / (m2 * m2)
 
 
-def _local_moves(und: DataFrame, memb: DataFrame, k: DataFrame, m2: float, rounds: int, seed: int) -> DataFrame:
-    """Louvain's moving phase: vertices join the neighbouring community with the best modularity gain.
+def _settle(df: DataFrame) -> DataFrame:
+    """Cache, then checkpoint: the checkpoint write reads the cache instead of recomputing the round."""
+    df = df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    return out
+
+
+def _local_moves(graph: DataFrame, memb: DataFrame, k: DataFrame, m2: float, rounds: int) -> tuple[DataFrame, bool]:
+    """Louvain's moving phase, all vertices at once; returns the membership and whether any vertex moved.
 
     The gain of putting vertex ``i`` into community ``C`` is ``w(i, C) - k_i *
-    tot(C) / 2m`` with ``i`` itself left out of ``tot``. Moves are
-    simultaneous, so only a hashed half of the vertices may move in each round;
-    that keeps neighbours from swapping back and forth. The phase ends after
-    two rounds without a move.
+    tot(C) / 2m``, compared with staying, ``w(i, own minus i) - k_i * (tot(own)
+    - k_i) / 2m``. Equal gains go to the smallest community label. Moves are
+    simultaneous, so two singletons could swap forever; a singleton may
+    therefore only join another singleton whose label is smaller (the
+    minimum-label rule of parallel Louvain). Every round is one checkpointed
+    membership table and one count of its moved rows.
     """
-    idle = 0
-    for r in range(rounds):
-        tot = memb.join(k, "id").groupBy("community").agg(F.sum("k").alias("tot"))
-        own = (
-            memb.select("id", F.col("community").alias("own")).join(k, "id")
-            .join(tot.select(F.col("community").alias("own"), F.col("tot").alias("own_tot")), "own")
+    any_move = False
+    for _ in range(rounds):
+        with_k = memb.join(k, "id")
+        tot = with_k.groupBy("community").agg(F.sum("k").alias("tot"), F.count("*").alias("size"))
+        own = with_k.select("id", F.col("community").alias("own"), "k").join(
+            tot.select(F.col("community").alias("own"), F.col("tot").alias("own_tot"), F.col("size").alias("own_size")), "own"
+        )
+        w_ic = (
+            graph.join(memb.select(F.col("id").alias("dst"), "community"), "dst")
+            .groupBy(F.col("src").alias("id"), "community").agg(F.sum("weight").alias("w_ic"))
         )
-        nb = und.join(memb.select(F.col("id").alias("dst"), "community"), "dst")
-        w_ic = nb.groupBy(F.col("src").alias("id"), "community").agg(F.sum("weight").alias("w_ic"))
         cand = w_ic.join(own, "id")
         stay = cand.where(F.col("community") == F.col("own")).select("id", F.col("w_ic").alias("w_own"))
-        move = cand.where(F.col("community") != F.col("own")).join(tot, "community").withColumn(
-            "gain", F.col("w_ic") - F.col("k") * F.col("tot") / F.lit(m2)
-        )
-        best = move.groupBy("id").agg(
-            F.max_by("community", F.struct("gain", "community")).alias("best"), F.max("gain").alias("best_gain")
+        gain = F.col("w_ic") - F.col("k") * F.col("tot") / F.lit(m2)
+        allowed = (F.col("own_size") > 1) | (F.col("size") > 1) | (F.col("community") < F.col("own"))
+        best = (
+            cand.where(F.col("community") != F.col("own")).join(tot, "community")
+            .where(allowed)
+            .groupBy("id").agg(F.min_by("community", F.struct((-gain).alias("g"), F.col("community"))).alias("best"),
+                               F.max(gain).alias("best_gain"))
         )
         stay_gain = F.coalesce("w_own", F.lit(0.0)) - F.col("k") * (F.col("own_tot") - F.col("k")) / F.lit(m2)
         moves = (
             best.join(own, "id").join(stay, "id", "left")
             .where(F.col("best_gain") > stay_gain + F.lit(1e-12))
-            .where(F.abs(F.xxhash64(F.col("id"), F.lit(seed + r))) % 2 == 0)
             .select("id", F.col("best").alias("new"))
-        ).checkpoint()
-        if moves.limit(1).count() == 0:
-            idle += 1
-            if idle >= 2:
-                break
-            continue
-        idle = 0
-        memb = memb.join(moves, "id", "left").select("id", F.coalesce("new", "community").alias("community")).checkpoint()
-    return memb
-
-
-def communities(edges: DataFrame, levels: int = 6, rounds: int = 12, seed: int = 42) -> DataFrame:
+        )
+        nxt = _settle(
+            memb.join(moves, "id", "left").select(
+                "id", F.coalesce("new", "community").alias("community"), F.col("new").isNotNull().alias("moved")
+            )
+        )
+        moved = nxt.where("moved").count()
+        memb = nxt.select("id", "community")
+        if moved == 0:
+            break
+        any_move = True
+    return memb, any_move
+
+
+def communities(edges: DataFrame, levels: int = 8, rounds: int = 10) -> DataFrame:
     """Modularity communities by the Louvain method (Blondel et al. 2008), as ``(id, community)``.
 
     Each level runs the moving phase on the current graph, then contracts every
     community to one vertex (edge weights summed, inner edges become
-    self-weight) and repeats on the smaller graph. Every vertex with an edge
-    gets exactly one label; labels are vertex ids of the original graph.
+    self-weight) and repeats on the smaller graph until no vertex moves. Every
+    vertex with an edge gets exactly one label; labels are vertex ids of the
+    original graph. The loop keeps topic-sized state on the driver only: two
+    numbers per round.
     """
     checkpoint_dir(edges.sparkSession)
     base = edges.select(F.col("src").cast("string"), F.col("dst").cast("string"),
                         (F.col("weight") if "weight" in edges.columns else F.lit(1.0)).cast("double").alias("weight"))
-    und = undirected(base).groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint()
+    und = _settle(undirected(base).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     m2 = und.agg(F.sum("weight")).first()[0] or 0.0
-    nodes = und.select(F.col("src").alias("id")).distinct()
-    assignment = nodes.select("id", F.col("id").alias("community")).checkpoint()
+    assignment = _settle(und.select(F.col("src").alias("id")).distinct().select("id", F.col("id").alias("community")))
     if m2 == 0:
         return assignment
     graph = und
-    self_w = nodes.select("id", F.lit(0.0).alias("self"))
-    for level in range(levels):
-        k = graph.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("k")).join(self_w, "id", "left")
-        k = k.select("id", (F.col("k") + F.coalesce("self", F.lit(0.0))).alias("k"))
-        memb = graph.select(F.col("src").alias("id")).distinct().select("id", F.col("id").alias("community"))
-        memb = _local_moves(graph, memb, k, m2, rounds, seed + 100 * level)
-        moved = memb.where(F.col("id") != F.col("community")).limit(1).count()
-        if moved == 0:
+    self_w = assignment.select("id", F.lit(0.0).alias("self"))
+    for _ in range(levels):
+        strength = graph.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("k"))
+        k = _settle(
+            self_w.join(strength, "id", "left")
+            .select("id", (F.coalesce("k", F.lit(0.0)) + F.col("self")).alias("k"))
+        )
+        memb = k.select("id", F.col("id").alias("community"))
+        memb, changed = _local_moves(graph, memb, k, m2, rounds)
+        if not changed:
             break
-        assignment = assignment.join(memb.select(F.col("id").alias("community"), F.col("community").alias("c2")), "community", "left")
-        assignment = assignment.select("id", F.coalesce("c2", "community").alias("community")).checkpoint()
+        assignment = _settle(
+            assignment.join(memb.select(F.col("id").alias("community"), F.col("community").alias("c2")), "community", "left")
+            .select("id", F.coalesce("c2", "community").alias("community"))
+        )
         ms = memb.select(F.col("id").alias("src"), F.col("community").alias("cs"))
         md = memb.select(F.col("id").alias("dst"), F.col("community").alias("cd"))
         contracted = graph.join(ms, "src").join(md, "dst").groupBy("cs", "cd").agg(F.sum("weight").alias("weight"))
         inner = contracted.where(F.col("cs") == F.col("cd")).select(F.col("cs").alias("id"), F.col("weight").alias("inner"))
-        self_w = (
+        self_w = _settle(
             self_w.join(memb, "id").groupBy(F.col("community").alias("id")).agg(F.sum("self").alias("self"))
             .join(inner, "id", "left").select("id", (F.col("self") + F.coalesce("inner", F.lit(0.0))).alias("self"))
-            .checkpoint()
         )
-        graph = contracted.where(F.col("cs") != F.col("cd")).select(
+        graph = _settle(contracted.where(F.col("cs") != F.col("cd")).select(
             F.col("cs").alias("src"), F.col("cd").alias("dst"), "weight"
-        ).checkpoint()
+        ))
         if graph.limit(1).count() == 0:
             break
     return assignment
