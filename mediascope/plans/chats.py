@@ -23,7 +23,7 @@ from mediascope.operators.dedupe import dedupe, merge_messages
 from mediascope.operators.graph import degrees
 from mediascope.operators.search import keyword_search as search_keywords
 from mediascope.operators.search import match_counts as count_matches
-from mediascope.operators.text_ops import chunk_text
+from mediascope.operators.text_ops import chunk_text, split_sentences
 from mediascope.plans.common import CURRENT_CTE, WS_SQL, current, tables, with_sql, write_stage
 from mediascope.sources.stoplists import stoplist_words
 
@@ -380,3 +380,9 @@ VERTEX_DEGREES_SQL = with_sql(CURRENT_CTE) + """
      s AS (SELECT a AS id, b AS nb FROM e WHERE a <> b UNION SELECT b, a FROM e WHERE a <> b)
 SELECT id, count(*) AS degree, count(*) * 1.0 AS scaled FROM s GROUP BY id
 """
+
+
+def sentence_split(spark: SparkSession, base_dir: str, min_chars: int = 500) -> DataFrame:
+    """One row per sentence of every current message longer than ``min_chars`` characters."""
+    cur = current(spark, base_dir).select("chat", "message_id", "message_text")
+    return split_sentences(cur, "message_text", min_chars)
