@@ -28,3 +28,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 def write_documents(df: DataFrame, path: str, by: str) -> None:
     """Per-key results (per article, per topic) as one folder per key value."""
     write_table(df, path, partition_by=[by])
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
