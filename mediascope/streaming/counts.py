@@ -25,8 +25,12 @@ from mediascope.sources.sinks import path_exists
 from mediascope.streaming.ingest import message_stream
 
 HIT = "array<struct<query:string,bucket_start:timestamp>>"
-VERSION_ORDER = [F.col("exported_at").desc(), F.col("message_views").desc_nulls_last(),
-                 F.col("message_forwards").desc_nulls_last(), F.col("message_text").asc_nulls_last()]
+
+
+def version_order() -> list[F.Column]:
+    """Newest export first, then more views and forwards; the text breaks any remaining tie."""
+    return [F.col("exported_at").desc(), F.col("message_views").desc_nulls_last(),
+            F.col("message_forwards").desc_nulls_last(), F.col("message_text").asc_nulls_last()]
 
 
 def hits_of(df: DataFrame, queries: dict[str, list[list[str]]], granularity: str) -> F.Column:
@@ -41,7 +45,7 @@ def hits_of(df: DataFrame, queries: dict[str, list[list[str]]], granularity: str
 
 def update_counts(batch: DataFrame, state: str, deltas: str, queries: dict, granularity: str) -> None:
     spark = batch.sparkSession
-    latest = first_per_key(batch.where(F.col("message_id").isNotNull()), ["chat", "message_id"], VERSION_ORDER)
+    latest = first_per_key(batch.where(F.col("message_id").isNotNull()), ["chat", "message_id"], version_order())
     cur = latest.select(
         "chat", "message_id", "exported_at", "message_views", "message_forwards", "message_text",
         hits_of(latest, queries, granularity).alias("hits"), F.to_date("message_datetime").alias("day"),
@@ -50,7 +54,7 @@ def update_counts(batch: DataFrame, state: str, deltas: str, queries: dict, gran
         days = [r[0] for r in cur.select("day").distinct().collect()]
         day_filter = F.col("day").isin([d for d in days if d is not None]) | F.col("day").isNull()
         stored = spark.read.parquet(state).where(day_filter).join(cur.select("chat", "message_id"), ["chat", "message_id"], "left_semi")
-        prior = first_per_key(stored, ["chat", "message_id"], VERSION_ORDER).select(
+        prior = first_per_key(stored, ["chat", "message_id"], version_order()).select(
             "chat", "message_id", F.col("exported_at").alias("p_at"), F.col("message_views").alias("p_views"),
             F.col("hits").alias("p_hits"))
     else:
