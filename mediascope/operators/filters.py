@@ -84,19 +84,52 @@ def _seeded_hash(key_cols: list[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
 
 
-def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
+def first_n(df: DataFrame, order: list[str], n: int, partitions: int | None = None) -> DataFrame:
+    """The first ``n`` rows by ``order`` (ascending), exactly, without funnelling rows through one task.
+
+    Rows are range-partitioned on ``order`` and sorted inside each partition;
+    a table of partition sizes (one row per partition) gives every partition
+    its global offset, and a row is kept when its offset plus its position is
+    below ``n``. Rows equal on every ``order`` column are interchangeable.
+    """
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    numbered = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id() - F.spark_partition_id().cast("bigint") * F.lit(1 << 33)
+    ).persist()
+    sizes = numbered.groupBy("_pid").agg(F.count("*").alias("_n"))
+    offsets = sizes.withColumn(
+        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("_pid", "_off")
+    kept = numbered.join(F.broadcast(offsets), "_pid").where(F.col("_off") + F.col("_local") < n)
+    return kept.drop("_pid", "_local", "_off")
+
+
+def sample_rows(df: DataFrame, n: int, seed: int, slack: float = 0.2) -> DataFrame:
     """Exactly ``min(n, rows)`` rows, chosen uniformly by a seeded hash of every column.
 
-    Each row gets a pseudo-random priority; the ``n`` smallest win. Spark plans
-    this as a per-partition top-n followed by one merge of at most ``n`` rows per
-    partition, never a full sort. Identical rows get equal priorities but are
-    distinct by their position, which the tie-breaker covers.
+    Each row gets a pseudo-random 64-bit priority; the ``n`` smallest win.
+    Priorities are uniform, so a threshold at ``(1 + slack) * n / rows`` of
+    the range keeps slightly more than ``n`` candidates (widened until it
+    does); only the candidates are range-partitioned to cut exactly ``n``.
+    Nothing is sorted globally and nothing passes through the driver.
     """
     cols = df.columns
     prio = df.withColumn("_prio", _seeded_hash(cols, seed)).withColumn(
         "_tie", F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in cols])
     )
-    return prio.orderBy("_prio", "_tie", *cols).limit(n).drop("_prio", "_tie")
+    total = df.count()
+    if total <= n:
+        return df
+    span = float(2 ** 64)
+    frac = min(1.0, (1.0 + slack) * n / total + 16.0 / total)
+    while True:
+        limit = -(2 ** 63) + span * frac
+        cand = prio.where(F.col("_prio") <= F.lit(int(min(limit, 2 ** 63 - 1))).cast("bigint")) if frac < 1.0 else prio
+        if frac >= 1.0 or cand.count() >= n:
+            break
+        frac = min(1.0, frac * 2)
+    return first_n(cand, ["_prio", "_tie", *cols], n).drop("_prio", "_tie")
 
 
 def assign_shards(df: DataFrame, k: int, seed: int, key_cols: list[str] | None = None) -> DataFrame:

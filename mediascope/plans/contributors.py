@@ -27,20 +27,27 @@ def contributor_ids(posts: DataFrame, k: int = 10) -> DataFrame:
 def avg_replies(posts: DataFrame, k: int = 10) -> DataFrame:
     """Replies received per non-outlier message of each top contributor; self-replies count.
 
-    Replies are first counted per parent with a partial aggregate, so a message
-    with many replies costs one row before it meets its parent in the join.
+    One pass over the posts gives every message its reply count: each post
+    contributes itself as a parent row and, when it replies, a reply row to
+    its parent's key; one aggregate per ``(chat, message id)`` (partial before
+    the shuffle, so a message with many replies costs one row per task) adds
+    them up. The contributor ranking reads the same posts, so Spark reuses
+    the posts' exchange for both.
     """
     people = contributor_ids(posts, k)
-    own = posts.where(~F.col("topic").eqNullSafe(-1) & F.col("topic").isNotNull()).join(people, "message_sender", "left_semi")
-    per_parent = (
-        posts.where(F.col("message_reply_id").isNotNull())
-        .groupBy("chat", F.col("message_reply_id").alias("message_id"))
-        .agg(F.count("*").alias("n"))
-    )
-    joined = own.select("message_sender", "chat", "message_id").join(per_parent, ["chat", "message_id"], "left")
-    out = joined.groupBy("message_sender").agg(
-        F.count("*").alias("own_messages"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("replies")
+    both = posts.select(F.explode(F.array(
+        F.struct(F.col("chat"), F.col("message_id").alias("id"), F.col("message_sender").alias("sender"),
+                 F.col("topic"), F.lit(0).alias("is_reply")),
+        F.struct(F.col("chat"), F.col("message_reply_id").alias("id"), F.lit(None).cast("bigint").alias("sender"),
+                 F.lit(None).cast("int").alias("topic"), F.lit(1).alias("is_reply")),
+    )).alias("r")).select("r.*").where(F.col("id").isNotNull())
+    per_msg = both.groupBy("chat", "id").agg(
+        F.sum("is_reply").alias("n"), F.max("sender").alias("message_sender"), F.max("topic").alias("topic"),
+        F.min("is_reply").alias("_reply_only"),
     )
+    own = per_msg.where((F.col("_reply_only") == 0) & F.col("topic").isNotNull() & (F.col("topic") != -1))
+    mine = own.join(F.broadcast(people), "message_sender", "left_semi")
+    out = mine.groupBy("message_sender").agg(F.count("*").alias("own_messages"), F.sum("n").cast("bigint").alias("replies"))
     return out.withColumn("avg_replies", F.try_divide(F.col("replies").cast("double"), F.nullif("own_messages", F.lit(0))))
 
 
