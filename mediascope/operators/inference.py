@@ -20,16 +20,30 @@ only keys, never the text itself.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
 from mediascope.functions import scores as SC
 
-_MODELS: dict[str, object] = {}
+# Python workers may not have this package installed, so the functions that run inside them travel by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _model_cache() -> dict:
+    """A per-process model cache that survives across tasks, whichever copy of this module asks for it."""
+    holder = sys.modules.get("_mediascope_model_cache")
+    if holder is None:
+        holder = sys.modules["_mediascope_model_cache"] = types.ModuleType("_mediascope_model_cache")
+        holder.models = {}
+    return holder.models
+
 
 SCORES = ArrayType(DoubleType())
 
@@ -43,10 +57,11 @@ def _cache_key(loader: Callable) -> str:
 
 def load_once(loader: Callable):
     """The model built by ``loader`` in this Python process, built on first use."""
+    cache = _model_cache()
     key = _cache_key(loader)
-    model = _MODELS.get(key)
+    model = cache.get(key)
     if model is None:
-        model = _MODELS[key] = loader()
+        model = cache[key] = loader()
     return model
 
 

@@ -18,6 +18,12 @@ from __future__ import annotations
 
 import math
 import re
+import sys
+
+from pyspark import cloudpickle
+
+# Python workers may not have this package installed, so the code that runs inside them travels by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORD = re.compile(r"\w+", re.UNICODE)
 

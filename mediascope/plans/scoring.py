@@ -181,3 +181,17 @@ def attach_translations(spark: SparkSession, base_dir: str, loader: Callable = L
     cur = current(spark, base_dir).select("chat", "message_id", "message_datetime", "message_text")
     translated = translate_posts(spark, base_dir, "extremes", loader).where(F.col("status") == "ok")
     return cur.join(translated.select("chat", "message_id", "text_en"), ["chat", "message_id"], "left")
+
+
+def scored_sentiment_trend(spark: SparkSession, base_dir: str, loader: Callable = LX.sentiment_model) -> DataFrame:
+    """Weekly counts per sentiment label of model-scored chat messages: ``(iso_year, iso_week, sentiment, posts)``.
+
+    The scored table is joined back to the current messages for their times;
+    failed rows (null label) are left out.
+    """
+    from mediascope.operators import aggregates as A
+
+    scored = sentiment_scoring(spark, base_dir, loader).where(F.col("status") == "ok")
+    timed = current(spark, base_dir).select("chat", "message_id", "message_datetime").where(F.col("message_datetime").isNotNull())
+    joined = timed.join(scored.select("chat", "message_id", "sentiment"), ["chat", "message_id"])
+    return A.sentiment_trend(joined, "message_datetime", "sentiment").select("iso_year", "iso_week", "sentiment", "posts")
