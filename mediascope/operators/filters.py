@@ -159,3 +159,17 @@ def assign_shards(df: DataFrame, k: int, seed: int, key_cols: list[str] | None =
     return out.withColumn("shard", ((F.col("_off") + F.col("_local")) % k).cast("int")).drop(
         "_h", "_h2", "_pid", "_local", "_off"
     )
+
+
+def head(df: DataFrame, n: int, order: list[str]) -> DataFrame:
+    """The first ``n`` rows by ``order`` (for example ingest sequence), exactly and without a driver-side top-n."""
+    return first_n(df, order, n)
+
+
+def ordered(df: DataFrame, keys: list[str], for_storage: bool = False) -> DataFrame:
+    """Rows ordered by ``keys``: a global sort, or with ``for_storage`` a sort inside each partition only.
+
+    Storage order only needs each output file sorted (for min/max statistics
+    and compression), which avoids the range shuffle of a global sort.
+    """
+    return df.sortWithinPartitions(*keys) if for_storage else df.orderBy(*keys)

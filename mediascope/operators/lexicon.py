@@ -307,7 +307,7 @@ def translation_model() -> GlossaryTranslator:
 
 
 def softmax(values: list[float]) -> list[float]:
-    """Reference softmax for checks on the Spark-side expression."""
+    """Plain-Python softmax, for checking the Spark-side expression."""
     top = max(values)
     exps = [math.exp(v - top) for v in values]
     total = sum(exps)

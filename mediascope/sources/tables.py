@@ -84,3 +84,59 @@ def read_lookup_json(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("wholetext", True).text(path)
     entries = F.from_json("value", "map<string,string>")
     return text.select(F.posexplode(entries).alias("rank", "key", "value")).withColumn("rank", F.col("rank") + 1)
+
+
+# Field names of a chat client's message export, read as text so ids that decayed to floats ("3981.0") survive.
+TELEGRAM_EXPORT_DDL = (
+    "chat string, messageID string, messageSender string, messageReplyID string, messageDatetime string, "
+    "messageViews string, messageForwards string, messageReactions string, messageText string"
+)
+
+
+def _long_id(c: str):
+    """A possibly float-formatted id as ``bigint`` (``'3981.0'`` -> 3981); null when it is not a whole number."""
+    dec = F.col(c).try_cast("decimal(38,6)")
+    return F.when(dec == F.floor(dec), dec.cast("decimal(38,0)").try_cast("bigint"))
+
+
+def normalize_telegram(raw: DataFrame, exported_at=None) -> DataFrame:
+    """Landed chat exports in the message schema (snake case, typed ids, UTC timestamps).
+
+    ``exported_at`` defaults to the export file's modification time, which
+    is when the export ran.
+    """
+    exported = exported_at if exported_at is not None else F.col("_metadata.file_modification_time")
+    return raw.select(
+        F.col("chat"), _long_id("messageID").alias("message_id"), _long_id("messageSender").alias("message_sender"),
+        _long_id("messageReplyID").alias("message_reply_id"),
+        F.try_to_timestamp(F.col("messageDatetime")).alias("message_datetime"),
+        _long_id("messageViews").alias("message_views"), _long_id("messageForwards").alias("message_forwards"),
+        F.col("messageReactions").alias("message_reactions"), F.col("messageText").alias("message_text"),
+        exported.cast("timestamp").alias("exported_at"),
+    )
+
+
+def read_telegram_exports(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines chat exports under ``path`` as message rows."""
+    return normalize_telegram(spark.read.schema(TELEGRAM_EXPORT_DDL).json(path))
+
+
+NEWS_FEED_DDL = (
+    "country string, lang string, term string, day date, "
+    "entries array<struct<title:string,link:string,published:string>>"
+)
+
+
+def normalize_news_entries(feeds: DataFrame) -> DataFrame:
+    """One news index row per feed entry, tagged with the search's country, language, term and day."""
+    rows = feeds.select("country", "lang", "term", "day", F.explode("entries").alias("e"))
+    return rows.select(
+        F.col("e.title").alias("title"), F.col("e.link").alias("link"), F.col("e.published").alias("published"),
+        F.col("country").alias("alpha2_code"), F.col("lang").alias("language_code"),
+        F.col("term").alias("search_term"), F.col("day").alias("date"),
+    )
+
+
+def read_news_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines search results (one line per search and day) as news index rows."""
+    return normalize_news_entries(spark.read.schema(NEWS_FEED_DDL).json(path))
