@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from mediascope.functions import scores as SC
+from mediascope.operators import aggregates as A
 from mediascope.functions import text as T
 from mediascope.operators import inference as INF
 from mediascope.operators import lexicon as LX
@@ -137,15 +138,13 @@ def token_cost(spark: SparkSession, base_dir: str, loader: Callable | None = Non
 
 
 def extremes_subset(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` least and most reacted-to messages per (chat, topic-free) region: the translation subset.
+    """The translation subset: the ``k`` least and ``k`` most reacted-to messages of each chat.
 
-    Without fitted topics the groups are chats; callers with topics use
-    ``reaction_extremes`` from the dashboard plan instead.
+    This form needs no topics; with fitted topics, ``reaction_extremes`` of
+    the dashboard plan picks the extremes per region and topic instead.
     """
-    from mediascope.functions.scores import reaction_count
-
     cur = current(spark, base_dir).where(F.col("message_text").isNotNull())
-    rc = cur.withColumn("reaction_count", reaction_count("message_reactions"))
+    rc = cur.withColumn("reaction_count", SC.reaction_count("message_reactions"))
     return extremes_per_group(rc, ["chat"], "reaction_count", ["message_id"], k).select("chat", "message_id")
 
 
@@ -189,8 +188,6 @@ def scored_sentiment_trend(spark: SparkSession, base_dir: str, loader: Callable
     The scored table is joined back to the current messages for their times;
     failed rows (null label) are left out.
     """
-    from mediascope.operators import aggregates as A
-
     scored = sentiment_scoring(spark, base_dir, loader).where(F.col("status") == "ok")
     timed = current(spark, base_dir).select("chat", "message_id", "message_datetime").where(F.col("message_datetime").isNotNull())
     joined = timed.join(scored.select("chat", "message_id", "sentiment"), ["chat", "message_id"])
