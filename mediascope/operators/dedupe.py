@@ -44,7 +44,9 @@ def current_messages(messages: DataFrame) -> DataFrame:
         F.col("message_reply_id").asc_nulls_last(),
         F.col("message_reactions").asc_nulls_last(),
     ]
-    return first_per_key(messages, ["chat", "message_id"], order)
+    # Landed exports always carry both keys; the filter states it and is pushed into the Parquet scan.
+    keyed = messages.where(F.col("chat").isNotNull() & F.col("message_id").isNotNull())
+    return first_per_key(keyed, ["chat", "message_id"], order)
 
 
 def dedupe(df: DataFrame, keys: list[str], order: list | None = None) -> DataFrame:
