@@ -91,10 +91,8 @@ def grams(code: np.ndarray, n: int) -> np.ndarray:
     if size <= 0:
         return np.empty(0, np.uint64)
     total = np.zeros(size, np.uint64)
-    factor = np.uint64(1)
     for i in range(n):
-        factor = factor * np.uint64(0xD6E8FEB86659FD93)
-        total += code[i : i + size] * factor
+        total += code[i : i + size] * np.uint64(pow(0xD6E8FEB86659FD93, i + 1, 1 << 64))
     return mixed(total)
 
 

@@ -93,6 +93,18 @@ def _scanned(docs: DataFrame, items: list[tuple], window: int) -> DataFrame:
     return docs.mapInArrow(scan, f"{kept}, n_words long, hit_words array<int>, hit_spans array<struct<start:int,end:int>>, items array<long>")
 
 
+def _items(benchmark: DataFrame, item_id: str, item_text: str) -> tuple[DataFrame, int]:
+    """Distinct items, and how many automata they take."""
+    items = benchmark.select(F.col(item_id).cast("long").alias("number"), F.col(item_text).alias("text")).where("text is not null").distinct()
+    return items, (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // AUTOMATON_BYTES + 1
+
+
+def _chosen(items: DataFrame, passes: int, i: int) -> list[tuple]:
+    """Items of pass ``i``: about ``AUTOMATON_BYTES`` of text."""
+    chosen = items.where(F.pmod(F.xxhash64("number", "text"), F.lit(passes)) == i).collect()
+    return [(-1 if r.number is None else r.number, r.text) for r in chosen]
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item_id: str = "item_id",
                    item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """Finds the words of each document that lie in ``window`` consecutive words of a benchmark item.
@@ -103,13 +115,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", te
     not listed, and further columns are ignored.
     """
     rows = docs.select(F.col(id).alias("id"), F.xxhash64(id, text).alias("_a"), F.xxhash64(text).alias("_b"), F.col(text).alias("text"))
-    items = benchmark.select(F.col(item_id).cast("long").alias("number"), F.col(item_text).alias("text")).where("text is not null").distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = size // AUTOMATON_BYTES + 1
+    items, passes = _items(benchmark, item_id, item_text)
 
     def part(i: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("number", "text"), F.lit(passes)) == i).collect()
-        return _scanned(rows, [(-1 if r.number is None else r.number, r.text) for r in chosen], window)
+        return _scanned(rows, _chosen(items, passes, i), window)
 
     found = part(0)
     if passes > 1:
@@ -123,6 +132,26 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", te
     return found.select(F.col("id").alias(id), "n_words", "hit_words", "hit_spans", F.array_remove("items", F.lit(-1).cast("long")).alias("items"))
 
 
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
+                           window: int = WINDOW) -> DataFrame:
+    """Rows of ``docs``, with all columns, that have no ``window`` words in a row of a benchmark item."""
+    items, passes = _items(benchmark, item_id, item_text)
+    spark, at = docs.sparkSession, docs.columns.index(text)
+
+    def clean(shared):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton = automaton_of(shared.value, window)
+            for batch in batches:
+                lines = (padded(normal_words(x.as_py())) for x in batch.column(at))
+                yield batch.filter(pa.array([not automaton or next(automaton.iter(line), None) is None for line in lines], pa.bool_()))
+
+        return keep
+
+    for i in range(passes):
+        docs = docs.mapInArrow(clean(spark.sparkContext.broadcast(_chosen(items, passes, i))), docs.schema)
+    return docs
+
+
 def benchmark_contamination(spark, sf_dir: str) -> DataFrame:
     """Words of each document that repeat benchmark items, and which items."""
     found = benchmark_hits(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

@@ -6,7 +6,7 @@ import pytest
 from tests.llm.texts import mixed_texts, words
 
 from mediascope.llm import decontamination
-from mediascope.llm.decontamination import benchmark_hits
+from mediascope.llm.decontamination import benchmark_hits, without_benchmark_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -48,6 +48,8 @@ def test_hits_equal_brute_force(spark, monkeypatch, limit):
     found = benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     got = Counter((r.doc_id, r.n_words, tuple(r.hit_words), tuple((x.start, x.end) for x in r.hit_spans), tuple(r["items"])) for r in found)
     assert got == expected(rows, items, 10)
+    clean = without_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text, r["items"]) for r in clean) == Counter((*r, 1) for r in rows if not list(expected([r], items, 10))[0][2])
 
 
 def test_no_rows(spark):
