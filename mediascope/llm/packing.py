@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import bisect
 import os
-import re
 import sys
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -34,8 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CAPACITY = 4096
 END = 1
 # Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 400_000
-SPACE = re.compile(r"[ \t\n\r]+")
+REMEMBERED = 1_000_000
 
 
 class Placement(NamedTuple):
@@ -133,12 +132,12 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> tuple[li
 
 def token_bytes(texts: list[str | None], tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit numbers. White space parts tokens, so words are coded once."""
-    words = [SPACE.split(t) if t else [] for t in texts]
+    words = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
     if len(known) > REMEMBERED:
         known.clear()
-    new = list({w for line in words for w in line if w not in known})
-    for word, coded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-        known[word] = np.array(coded.ids, "<u4").tobytes()
+    new = list(set().union(*words) - known.keys())
+    for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        known[word] = array("I", coded.ids).tobytes()
     for line in words:
         yield b"".join(map(known.__getitem__, line))
 
