@@ -9,9 +9,10 @@ differ in at most 15 % of their union, so some run is left intact: always if the
 and but for one pair in 10 million at the very threshold otherwise. Unrelated documents with a common passage hardly
 ever share one.
 
-Pairs are made sparingly, as only connected groups are asked for. First each list links its members to its smallest
-one. Only where a list still spans several groups afterwards are its other pairs tested: all of them up to ``LIST``
-members; beyond, each member with its neighbours in ever new orders until a round finds no link.
+Pairs are made sparingly, as only connected groups are asked for. First each list links its members to the one that
+meets most others over all lists, which is most like an original amid its altered copies. Only where a list still spans
+several groups afterwards are its other pairs tested: all of them up to ``LIST`` members; beyond, each member with its
+neighbours in ever new orders, until a round adds less than one link to each ``SETTLED`` there are.
 """
 
 from __future__ import annotations
@@ -34,9 +35,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SKETCH = 48
 RUN = 3
 # Every two members of a list up to this length are compared at once; longer ones take several rounds.
-LIST = 16
-# The estimate from a sketch strays less than this from the true similarity, but for one pair in a million.
-MARGIN = 0.25
+LIST = 8
+SETTLED = 200
+# The estimate from a sketch strays less than this from the true similarity, but for a few pairs in 100,000.
+MARGIN = 0.2
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,13 +145,15 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     runs = F.when(F.size("sketch") < RUN, F.array(F.xxhash64("sketch"))).otherwise(
         F.transform(F.sequence(F.lit(0), F.greatest(F.size("sketch") - RUN, F.lit(0))), lambda i: F.xxhash64(F.slice("sketch", i + 1, RUN))))
     lists = sets.select("set_id", "n_shingles", F.explode(runs).alias("value"))
-    heads = lists.groupBy("value").agg(F.min("set_id").alias("head"), F.count("*").alias("members")).where("members > 1")
-    lists = lists.join(heads.select("value", "head"), "value").checkpoint()
-    listed = lists.select("set_id").distinct()
-    full = _sets(texts.join(sets.join(listed, "set_id").select("_a", "_b", "set_id"), ["_a", "_b"]), words).dropDuplicates(["set_id"]).checkpoint()
+    shared = lists.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
+    lists = lists.join(shared, "value").checkpoint()
+    met = lists.groupBy("set_id").agg(F.sum("members").alias("met"))
+    heads = lists.join(met, "set_id").groupBy("value").agg(F.max(F.struct("met", "set_id"))["set_id"].alias("head"))
+    listed = sets.join(lists.select("set_id").distinct(), "set_id").checkpoint()
+    full = _sets(texts.join(listed.select("_a", "_b", "set_id"), ["_a", "_b"]), words).dropDuplicates(["set_id"]).checkpoint()
 
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("n_shingles").alias(f"n_{name}"))
+        return listed.select(F.col("set_id").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("n_shingles").alias(f"n_{name}"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
@@ -161,23 +165,26 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
         both = F.size(F.array_intersect("set_a", "set_b"))
         return exact.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b").checkpoint()
 
-    links = confirmed(lists.where("set_id != head").select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct())
+    links = confirmed(lists.join(heads, "value").where("set_id != head").select(F.least("head", "set_id").alias("a"), F.greatest("head", "set_id").alias("b")).distinct())
     turn = 0
     while True:
         groups = components(links)
-        placed = lists.join(groups, lists["set_id"] == groups["node"], "left").select("value", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
-        split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low != high")
+        placed = lists.join(groups, lists["set_id"] == groups["node"], "left").select(
+            "value", "set_id", "n_shingles", "members", F.coalesce("component", "set_id").alias("component"))
         if turn:
-            split = split.where(f"members > {LIST}")
+            placed = placed.where(F.col("members") > LIST)
+        split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         order = Window.partitionBy("value").orderBy(F.xxhash64("set_id", F.lit(turn)), "set_id").rowsBetween(1 - LIST, -1)
         before = F.collect_list(F.struct("set_id", "n_shingles", "component")).over(order)
         fit = lambda x: (x["component"] != F.col("component")) & (
             100 * F.least(x["n_shingles"], F.col("n_shingles")) >= percent * F.greatest(x["n_shingles"], F.col("n_shingles")))
         others = placed.join(split.select("value"), "value").withColumn("before", before).select("set_id", F.explode(F.filter("before", fit)).alias("x"))
         found = confirmed(others.select(F.least("set_id", "x.set_id").alias("a"), F.greatest("set_id", "x.set_id").alias("b")).distinct())
-        if found.isEmpty():
-            break
+        new, before_it = found.count(), links.count()
         links, turn = links.unionByName(found), turn + 1
+        if new * SETTLED <= before_it:
+            groups = components(links) if new else groups
+            break
 
     member = sets.join(groups, sets["set_id"] == groups["node"], "left").select("set_id", "owner", F.coalesce("component", "set_id").alias("component"))
     least = member.groupBy("component").agg(F.min("owner").alias("least"))
