@@ -6,7 +6,7 @@ each link. Documents with equal sets count as one class, so copies never multipl
 
 The inverted lists are kept by runs of ``RUN`` neighbouring retained values. Two sets with a similarity of 0.85 or more
 differ in at most 15 % of their union, so some run is left intact: always if the union has no more codes than a sketch,
-and but for one pair in 10 million at the very threshold otherwise. Unrelated documents with a common passage hardly
+and but for one pair in a million at the very threshold otherwise. Unrelated documents with a common passage hardly
 ever share one.
 
 Pairs are made sparingly, as only connected groups are asked for. First each list links its members to the one that
@@ -32,12 +32,12 @@ from mediascope.session import checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SKETCH = 48
+SKETCH = 32
 RUN = 3
 # Every two members of a list up to this length are compared at once; longer ones take several rounds.
 LIST = 8
 SETTLED = 200
-# The estimate from a sketch strays less than this from the true similarity, but for a few pairs in 100,000.
+# The estimate from a sketch strays less than this from the true similarity, but for one pair in a thousand at the very threshold.
 MARGIN = 0.2
 
 
@@ -145,10 +145,10 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     runs = F.when(F.size("sketch") < RUN, F.array(F.xxhash64("sketch"))).otherwise(
         F.transform(F.sequence(F.lit(0), F.greatest(F.size("sketch") - RUN, F.lit(0))), lambda i: F.xxhash64(F.slice("sketch", i + 1, RUN))))
     lists = sets.select("set_id", "n_shingles", F.explode(runs).alias("value"))
-    shared = lists.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    lists = lists.join(shared, "value").checkpoint()
-    met = lists.groupBy("set_id").agg(F.sum("members").alias("met"))
-    heads = lists.join(met, "set_id").groupBy("value").agg(F.max(F.struct("met", "set_id"))["set_id"].alias("head"))
+    by_list = Window.partitionBy("value")
+    lists = lists.withColumn("members", F.count("*").over(by_list)).where("members > 1")
+    lists = lists.withColumn("met", F.sum("members").over(Window.partitionBy("set_id")))
+    lists = lists.withColumn("head", F.max(F.struct("met", "set_id")).over(by_list)["set_id"]).drop("met").checkpoint()
     listed = sets.join(lists.select("set_id").distinct(), "set_id").checkpoint()
     full = _sets(texts.join(listed.select("_a", "_b", "set_id"), ["_a", "_b"]), words).dropDuplicates(["set_id"]).checkpoint()
 
@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
         both = F.size(F.array_intersect("set_a", "set_b"))
         return exact.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b").checkpoint()
 
-    links = confirmed(lists.join(heads, "value").where("set_id != head").select(F.least("head", "set_id").alias("a"), F.greatest("head", "set_id").alias("b")).distinct())
+    links = confirmed(lists.where("set_id != head").select(F.least("head", "set_id").alias("a"), F.greatest("head", "set_id").alias("b")).distinct())
     turn = 0
     while True:
         groups = components(links)
@@ -173,12 +173,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
             "value", "set_id", "n_shingles", "members", F.coalesce("component", "set_id").alias("component"))
         if turn:
             placed = placed.where(F.col("members") > LIST)
-        split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         order = Window.partitionBy("value").orderBy(F.xxhash64("set_id", F.lit(turn)), "set_id").rowsBetween(1 - LIST, -1)
         before = F.collect_list(F.struct("set_id", "n_shingles", "component")).over(order)
         fit = lambda x: (x["component"] != F.col("component")) & (
             100 * F.least(x["n_shingles"], F.col("n_shingles")) >= percent * F.greatest(x["n_shingles"], F.col("n_shingles")))
-        others = placed.join(split.select("value"), "value").withColumn("before", before).select("set_id", F.explode(F.filter("before", fit)).alias("x"))
+        several = F.min("component").over(by_list) != F.max("component").over(by_list)
+        others = placed.select("*", before.alias("before"), several.alias("several")).where("several").select("set_id", F.explode(F.filter("before", fit)).alias("x"))
         found = confirmed(others.select(F.least("set_id", "x.set_id").alias("a"), F.greatest("set_id", "x.set_id").alias("b")).distinct())
         new, before_it = found.count(), links.count()
         links, turn = links.unionByName(found), turn + 1
