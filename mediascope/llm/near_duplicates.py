@@ -72,22 +72,24 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for the nodes of ``links`` (a, b): the smallest node reachable. Every round is checkpointed."""
+    least = F.least("a", F.min("b").over(Window.partitionBy("a")))
 
-    def stars(edges: DataFrame, larger: bool) -> DataFrame:
-        """Joins each node's neighbours (its larger ones, or its smaller ones and itself) to the smallest of them all."""
-        around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
-        least = around.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        moved = around.where("b > a") if larger else around
-        joined = moved.join(least, "a").select(F.greatest("b", "least").alias("a"), F.least("b", "least").alias("b"))
-        return joined.unionByName(least.select("a", F.col("least").alias("b"))).where("a != b").distinct()
+    def round_of(edges: DataFrame) -> DataFrame:
+        # First each node's larger neighbours, then its smaller ones and itself, are joined to the smallest of them all.
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = both.withColumn("least", least).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        ends = F.explode(F.array("a", "b"))
+        return large.withColumn("least", least).select(ends.alias("a"), F.col("least").alias("b")).where("a != b").distinct()
 
     def mark(edges: DataFrame):
         return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
+    # A few links need few tasks, however many partitions a shuffle has.
+    tasks = links.count() // 200_000 + 4
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().coalesce(tasks).checkpoint()
     before = mark(edges)
     while True:
-        edges = stars(stars(edges, larger=True), larger=False).checkpoint()
+        edges = round_of(edges).coalesce(tasks).checkpoint()
         if (after := mark(edges)) == before:
             break
         before = after
