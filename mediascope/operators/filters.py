@@ -51,7 +51,7 @@ def filter_members(df: DataFrame, col: str, values, keep: bool = True) -> DataFr
     if isinstance(values, DataFrame):
         other = values.select(F.col(values.columns[0]).alias(col))
         return df.join(other, col, "left_semi" if keep else "left_anti")
-    cond = F.col(col).isin(list(values))
+    cond = F.coalesce(F.col(col).isin(list(values)), F.lit(False))
     return df.where(cond if keep else ~cond)
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import sys
 import types
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -48,17 +49,9 @@ def _model_cache() -> dict:
 SCORES = ArrayType(DoubleType())
 
 
-def _cache_key(loader: Callable) -> str:
-    key = getattr(loader, "cache_key", None)
-    if key:
-        return str(key)
-    return f"{getattr(loader, '__module__', '')}.{getattr(loader, '__qualname__', repr(loader))}"
-
-
-def load_once(loader: Callable):
-    """The model built by ``loader`` in this Python process, built on first use."""
+def load_once(loader: Callable, key: str):
+    """The model built by ``loader`` in this Python process, built on first use of ``key``."""
     cache = _model_cache()
-    key = _cache_key(loader)
     model = cache.get(key)
     if model is None:
         model = cache[key] = loader()
@@ -85,9 +78,12 @@ def model_column(text, loader: Callable, value_type: DataType = SCORES, batch_si
     """``struct<value, status>`` of a model run over ``text``; null text gives a null value and ``error``."""
     out_type = StructType([StructField("value", value_type), StructField("status", StringType())])
 
+    # Two loaders can share a name, so each job's model has a key of its own, unless the loader brings one.
+    key = str(getattr(loader, "cache_key", None) or uuid.uuid4())
+
     @F.pandas_udf(out_type)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = load_once(loader)
+        model = load_once(loader, key)
         for texts in batches:
             values: list = [None] * len(texts)
             status: list = ["error"] * len(texts)

@@ -25,7 +25,7 @@ def chunk_text(df: DataFrame, text: str, size: int = 400, threshold: int = 512,
 
 
 # A sentence ends at ., ! or ? (possibly repeated, possibly closing quotes) followed by white space or the end.
-SENTENCE = r"(?U)[^\s.!?][^.!?]*(?:[.!?]+[\"'»”)]*|$)"
+SENTENCE = r"(?U)\S[^.!?]*+(?:[.!?]++(?![\"'»”)]*+(?:\s|$))[^.!?]*+)*+[.!?]*+[\"'»”)]*+"
 
 
 def split_sentences(df: DataFrame, text: str, min_chars: int = 500, sentence_no: str = "sentence_no",

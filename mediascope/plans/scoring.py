@@ -66,16 +66,17 @@ def long_text_sentiment(spark: SparkSession, base_dir: str, loader: Callable = L
 
     A text of at most ``threshold`` characters is one chunk. Chunk scores are
     averaged per message with one aggregate keyed by message, then the top
-    label is taken from the mean.
+    label is taken from the mean. A message with a chunk that can't be scored
+    keeps its row, without a label.
     """
     rows = current(spark, base_dir).where(F.col("message_text").isNotNull())
     chunks = chunk_text(rows.select("chat", "message_id", "message_text"), "message_text", size, threshold)
-    scored = sentiment_of(chunks, "chunk", loader).where(F.col("status") == "ok")
+    scored = sentiment_of(chunks, "chunk", loader)
     n = len(LX.SENTIMENT_LABELS)
     mean = scored.groupBy("chat", "message_id").agg(
-        F.array(*[F.avg(F.col("probs")[i]) for i in range(n)]).alias("probs")
+        F.when(F.count_if(F.col("status") != "ok") == 0, F.array(*[F.avg(F.get("probs", F.lit(i))) for i in range(n)])).alias("probs")
     )
-    out = mean.withColumn("sentiment", SC.top_label("probs", LX.SENTIMENT_LABELS))
+    out = mean.withColumn("sentiment", F.when(F.col("probs").isNotNull(), SC.top_label("probs", LX.SENTIMENT_LABELS)))
     return write_scored(out.select("chat", "message_id", "probs", "sentiment"), output, "long_text_sentiment")
 
 

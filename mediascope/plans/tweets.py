@@ -130,7 +130,7 @@ COUNT_SCHEMA = "struct<data:array<struct<tweet_count:bigint>>>"
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:
     """Parse raw count responses; ``used`` is false for lines that are not an object with a ``data`` array."""
-    parsed = lines.withColumn("_j", F.from_json("line", COUNT_SCHEMA))
+    parsed = lines.withColumn("_j", F.when(F.col("line").rlike(r"^\s*\{(?s:.*)\}\s*$"), F.from_json("line", COUNT_SCHEMA, {"allowSingleQuotes": "false"})))
     used = F.col("_j.data").isNotNull()
     count = F.aggregate(F.col("_j.data"), F.lit(0).cast("bigint"),
                         lambda acc, x: acc + F.coalesce(x["tweet_count"], F.lit(0).cast("bigint")))
