@@ -159,6 +159,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", tex
     end = np.array([END], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task for each core already; further threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer, known, seen = Tokenizer.from_str(vocabulary.value), {}, Counter()
