@@ -9,10 +9,10 @@ differ in at most 15 % of their union, so some run is left intact: always if the
 and but for one pair in a million at the very threshold otherwise. Unrelated documents with a common passage hardly
 ever share one.
 
-Pairs are made sparingly, as only connected groups are asked for. First each list links its members to the one that
-meets most others over all lists, which is most like an original amid its altered copies. Only where a list still spans
-several groups afterwards are its other pairs tested: all of them up to ``LIST`` members; beyond, each member with its
-neighbours in ever new orders, until a round adds less than one link to each ``SETTLED`` there are.
+Pairs are made sparingly, as only connected groups are asked for. First each list links its members to its head, the one
+that meets most others over all lists, which is most like an original amid its altered copies. The lists of one head then
+form a crowd. Where a crowd still spans several groups, every member outside the head's group is compared with all of the
+crowd, on full sets, in tiles of bounded size: no list is too long to be searched whole, and only links leave a tile.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,9 +35,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SKETCH = 32
 RUN = 3
-# Every two members of a list up to this length are compared at once; longer ones take several rounds.
-LIST = 8
-SETTLED = 200
+# Shingles in each of the two blocks that make up a tile, on average. A document counts as DOCUMENT more, so that short ones don't crowd a block.
+BLOCK = 30_000
+DOCUMENT = 200
 # The estimate from a sketch strays less than this from the true similarity, but for one pair in a thousand at the very threshold.
 MARGIN = 0.2
 
@@ -127,6 +128,71 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("set_id", "text").mapInArrow(collect, "set_id long, shingles array<long>")
 
 
+def linked_in_tile(first: np.ndarray, values: np.ndarray, component: np.ndarray, outer: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one of those it is connected with, by links of ``outer`` sets or as they share a component."""
+    size, count = np.diff(first), len(first) - 1
+    row = np.repeat(np.arange(count), size)
+    _, code, found = np.unique(values, return_inverse=True, return_counts=True)
+    column = np.cumsum(found > 1) - 1
+    row, code = row[found[code] > 1], column[code[found[code] > 1]]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    probes = np.flatnonzero(outer)
+    both = np.zeros((len(probes), count), np.float32)
+    # Some columns at a time, as long texts have many codes.
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        some = slice(*np.searchsorted(code, (at, at + 4096)))
+        held = np.zeros((count, 4096), np.float32)
+        held[row[some], code[some] - at] = 1
+        both += held[probes] @ held.T
+    linked = 100 * both.astype(np.int64) >= percent * (size[probes][:, None] + size - both.astype(np.int64))
+    _, label = np.unique(component, return_inverse=True)
+    group = np.arange(label.max() + 1)
+    probe, other = np.nonzero(linked)
+    pairs = np.unique(np.stack((label[probes[probe]], label[other]), axis=1), axis=0)
+    while len(pairs):
+        least = np.minimum(group[pairs[:, 0]], group[pairs[:, 1]])
+        before = group.copy()
+        np.minimum.at(group, pairs[:, 0], least)
+        np.minimum.at(group, pairs[:, 1], least)
+        if np.array_equal(before, group):
+            break
+    _, begins, place = np.unique(group[label], return_index=True, return_inverse=True)
+    return begins[place]
+
+
+def _crowd_links(lists: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """(a, b) that connect the ``groups`` which any two linked members of a list belong to."""
+    weight = F.col("n_shingles") + DOCUMENT
+    crowds = lists.select("head", "set_id", "n_shingles").distinct().join(groups, F.col("set_id") == groups["node"], "left").select(
+        "head", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")).checkpoint()
+    parts = crowds.groupBy("head", "component").agg(
+        F.sum(weight).alias("weight"), F.count("*").alias("members"), F.max(F.col("set_id") == F.col("head")).alias("main"))
+    blocks = lambda main: F.ceil(F.coalesce(F.sum(F.when(F.col("main") == main, F.col("weight"))), F.lit(0)) / BLOCK).cast("int")
+    # The head has been compared with each member already.
+    contested = parts.groupBy("head").agg(
+        F.max(F.when(F.col("main"), F.col("component"))).alias("main"), blocks(False).alias("outer"), blocks(True).alias("inner"),
+        F.sum("members").alias("members")).where("outer > 0 and members > 2").drop("members")
+    outside = F.col("component") != F.col("main")
+    block = F.when(outside, F.pmod(F.xxhash64("set_id"), "outer")).otherwise(F.col("outer") + F.pmod(F.xxhash64("set_id"), "inner")).cast("int")
+    # Blocks from 0 on hold the members outside the head's group, those from ``outer`` on its own. Each of the former meets all blocks.
+    tile = lambda other: F.struct(F.least("block", other).alias("x"), F.greatest("block", other).alias("y"))
+    tiles = F.filter(F.transform(F.sequence(F.lit(0), F.col("outer") + F.col("inner") - 1), tile), lambda t: t["x"] < F.col("outer"))
+    placed = crowds.join(contested, "head").withColumn("block", block).select(
+        "head", "set_id", "component", outside.alias("outside"), F.explode(tiles).alias("tile"))
+
+    def links(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        number = table["set_id"].to_numpy()
+        first = np.concatenate(([0], np.cumsum(pc.list_value_length(table["shingles"]).to_numpy())))
+        to = linked_in_tile(first, pc.list_flatten(table["shingles"]).to_numpy(), table["component"].to_numpy(), table["outside"].to_numpy(), percent)
+        new = table["component"].to_numpy() != table["component"].to_numpy()[to]
+        return pa.table({"a": number[new], "b": number[to][new]})
+
+    found = placed.join(full, "set_id").select("head", "tile.x", "tile.y", "set_id", "component", "outside", "shingles")
+    return found.groupBy("head", "x", "y").applyInArrow(links, "a long, b long").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
 
@@ -168,25 +234,10 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
         return exact.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b").checkpoint()
 
     links = confirmed(lists.where("set_id != head").select(F.least("head", "set_id").alias("a"), F.greatest("head", "set_id").alias("b")).distinct())
-    turn = 0
-    while True:
-        groups = components(links)
-        placed = lists.join(groups, lists["set_id"] == groups["node"], "left").select(
-            "value", "set_id", "n_shingles", "members", F.coalesce("component", "set_id").alias("component"))
-        if turn:
-            placed = placed.where(F.col("members") > LIST)
-        order = Window.partitionBy("value").orderBy(F.xxhash64("set_id", F.lit(turn)), "set_id").rowsBetween(1 - LIST, -1)
-        before = F.collect_list(F.struct("set_id", "n_shingles", "component")).over(order)
-        fit = lambda x: (x["component"] != F.col("component")) & (
-            100 * F.least(x["n_shingles"], F.col("n_shingles")) >= percent * F.greatest(x["n_shingles"], F.col("n_shingles")))
-        several = F.min("component").over(by_list) != F.max("component").over(by_list)
-        others = placed.select("*", before.alias("before"), several.alias("several")).where("several").select("set_id", F.explode(F.filter("before", fit)).alias("x"))
-        found = confirmed(others.select(F.least("set_id", "x.set_id").alias("a"), F.greatest("set_id", "x.set_id").alias("b")).distinct())
-        new, before_it = found.count(), links.count()
-        links, turn = links.unionByName(found), turn + 1
-        if new * SETTLED <= before_it:
-            groups = components(links) if new else groups
-            break
+    groups = components(links)
+    found = _crowd_links(lists, groups, full, percent)
+    if not found.isEmpty():
+        groups = components(links.unionByName(found))
 
     member = sets.join(groups, sets["set_id"] == groups["node"], "left").select("set_id", "owner", F.coalesce("component", "set_id").alias("component"))
     least = member.groupBy("component").agg(F.min("owner").alias("least"))
