@@ -172,7 +172,7 @@ def _crowd_links(lists: DataFrame, groups: DataFrame, full: DataFrame, percent:
     # The head has been compared with each member already.
     contested = parts.groupBy("head").agg(
         F.max(F.when(F.col("main"), F.col("component"))).alias("main"), blocks(False).alias("outer"), blocks(True).alias("inner"),
-        F.sum("members").alias("members")).where("outer > 0 and members > 2").drop("members")
+        F.sum("members").alias("members")).where("outer > 0 and members > 2").drop("members").checkpoint()  # so that Spark can split a large crowd in the join
     outside = F.col("component") != F.col("main")
     block = F.when(outside, F.pmod(F.xxhash64("set_id"), "outer")).otherwise(F.col("outer") + F.pmod(F.xxhash64("set_id"), "inner")).cast("int")
     # Blocks from 0 on hold the members outside the head's group, those from ``outer`` on its own. Each of the former meets all blocks.
