@@ -23,10 +23,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mediascope.llm import codes
 from mediascope.session import checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,6 +37,8 @@ CAPACITY = 4096
 END = 1
 # Words whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+# Text whose words are looked up together.
+TEXT_BYTES = 2 << 20
 
 
 class Placement(NamedTuple):
@@ -130,16 +134,25 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> tuple[li
     return plan.placements, plan.used
 
 
-def token_bytes(texts: list[str | None], tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
+def token_bytes(texts: pa.Array, tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
     """Token ids of each text as little-endian 32-bit numbers. White space parts tokens, so words are coded once."""
-    words = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
+    words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
     if len(known) > REMEMBERED:
         known.clear()
-    new = list(set().union(*words) - known.keys())
-    for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = array("I", coded.ids).tobytes()
-    for line in words:
-        yield b"".join(map(known.__getitem__, line))
+    new = [word for word in distinct if word not in known]
+    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        known[word] = array("I", found.ids).tobytes()
+    ids = [known[word] for word in distinct]
+    size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    begin, word = np.cumsum(size) - size, coded.indices.to_numpy()
+    # Each word's ids are copied from where they begin among those of all distinct words.
+    end = np.concatenate(([0], np.cumsum(size[word])))
+    line = np.frombuffer(b"".join(ids), "<u4")[np.repeat(begin[word] - end[:-1], size[word]) + np.arange(end[-1])]
+    first = end[words.offsets.to_numpy() - words.offsets[0].as_py()]
+    for start, stop in zip(first, first[1:]):
+        yield line[start:stop].tobytes()
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", capacity: int = CAPACITY,
@@ -166,10 +179,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", tex
         tokenizer, known, seen = Tokenizer.from_str(vocabulary.value), {}, Counter()
         part = TaskContext.get().partitionId()
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at, _, ends in codes.text_slices(whole.column("text"), TEXT_BYTES):
+                batch = whole.slice(at, len(ends) - 1)
                 rows, columns = [], []
-                for row, coded in enumerate(token_bytes(batch.column("text").to_pylist(), tokenizer, known)):
+                for row, coded in enumerate(token_bytes(batch.column("text"), tokenizer, known)):
                     coded += end
                     for piece, start in enumerate(range(0, len(coded), 4 * capacity)):
                         own = coded[start : start + 4 * capacity]

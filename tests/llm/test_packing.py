@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tests.llm.texts import mixed_texts
 from tokenizers import Tokenizer
@@ -81,7 +82,7 @@ def test_words_coded_once_equal_whole_texts(data_root):
     texts = pq.read_table(f"{data_root}/sf0.001/documents.parquet").column("text").to_pylist()
     texts += ["", None, " a b  c d\x1ce ", "é ́x I'LL don't", "ΟΔΟΣ Σ ΣΑΣ", "<|endoftext|> x<|startoftext|>y"]
     whole = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
-    assert list(token_bytes(texts, tokenizer, {})) == whole
+    assert list(token_bytes(pa.array(texts), tokenizer, {})) == whole
 
 
 def test_documents_come_back_from_their_sequences(spark):
