@@ -161,10 +161,10 @@ def linked_in_tile(first: np.ndarray, values: np.ndarray, component: np.ndarray,
     return begins[place]
 
 
-def _crowd_links(lists: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _crowd_links(crowds: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """(a, b) that connect the ``groups`` which any two linked members of a list belong to."""
     weight = F.col("n_shingles") + DOCUMENT
-    crowds = lists.select("head", "set_id", "n_shingles").distinct().join(groups, F.col("set_id") == groups["node"], "left").select(
+    crowds = crowds.join(groups, F.col("set_id") == groups["node"], "left").select(
         "head", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")).checkpoint()
     parts = crowds.groupBy("head", "component").agg(
         F.sum(weight).alias("weight"), F.count("*").alias("members"), F.max(F.col("set_id") == F.col("head")).alias("main"))
@@ -213,11 +213,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     runs = F.when(F.size("sketch") < RUN, F.array(F.xxhash64("sketch"))).otherwise(
         F.transform(F.sequence(F.lit(0), F.greatest(F.size("sketch") - RUN, F.lit(0))), lambda i: F.xxhash64(F.slice("sketch", i + 1, RUN))))
     lists = sets.select("set_id", "n_shingles", F.explode(runs).alias("value"))
-    by_list = Window.partitionBy("value")
-    lists = lists.withColumn("members", F.count("*").over(by_list)).where("members > 1")
-    lists = lists.withColumn("met", F.sum("members").over(Window.partitionBy("set_id")))
-    lists = lists.withColumn("head", F.max(F.struct("met", "set_id")).over(by_list)["set_id"]).drop("met").checkpoint()
-    listed = sets.join(lists.select("set_id").distinct(), "set_id").checkpoint()
+    lists = lists.withColumn("members", F.count("*").over(Window.partitionBy("value"))).where("members > 1")
+    lists = lists.withColumn("met", F.sum("members").over(Window.partitionBy("set_id"))).checkpoint()
+    # Written first, so that Spark can split a long list in the join.
+    heads = lists.groupBy("value").agg(F.max(F.struct("met", "set_id"))["set_id"].alias("head")).checkpoint()
+    crowds = lists.select("value", "set_id", "n_shingles").join(heads, "value").select("head", "set_id", "n_shingles").distinct().checkpoint()
+    listed = sets.join(crowds.select("set_id").distinct(), "set_id").checkpoint()
     full = _sets(texts.join(listed.select("_a", "_b", "set_id"), ["_a", "_b"]), words).dropDuplicates(["set_id"]).checkpoint()
 
     def side(name: str) -> DataFrame:
@@ -233,9 +234,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
         both = F.size(F.array_intersect("set_a", "set_b"))
         return exact.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b").checkpoint()
 
-    links = confirmed(lists.where("set_id != head").select(F.least("head", "set_id").alias("a"), F.greatest("head", "set_id").alias("b")).distinct())
+    links = confirmed(crowds.where("set_id != head").select(F.least("head", "set_id").alias("a"), F.greatest("head", "set_id").alias("b")).distinct())
     groups = components(links)
-    found = _crowd_links(lists, groups, full, percent)
+    found = _crowd_links(crowds, groups, full, percent)
     if not found.isEmpty():
         groups = components(links.unionByName(found))
 
