@@ -38,7 +38,8 @@ RUN = 3
 # Shingles in each of the two blocks that make up a tile, on average. A document counts as DOCUMENT more, so that short ones don't crowd a block.
 BLOCK = 30_000
 DOCUMENT = 200
-# The estimate from a sketch strays less than this from the true similarity, but for one pair in a thousand at the very threshold.
+# The estimate from a sketch strays less than this from the true similarity, but for a few pairs in a thousand at the very threshold.
+# Those are found when the crowds are compared on full sets.
 MARGIN = 0.2
 
 
@@ -167,12 +168,14 @@ def _crowd_links(crowds: DataFrame, groups: DataFrame, full: DataFrame, percent:
     crowds = crowds.join(groups, F.col("set_id") == groups["node"], "left").select(
         "head", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")).checkpoint()
     parts = crowds.groupBy("head", "component").agg(
-        F.sum(weight).alias("weight"), F.count("*").alias("members"), F.max(F.col("set_id") == F.col("head")).alias("main"))
+        F.sum(weight).alias("weight"), F.count("*").alias("members"), F.max(F.col("set_id") == F.col("head")).alias("main"),
+        F.min("n_shingles").alias("fewest"), F.max("n_shingles").alias("most"))
     blocks = lambda main: F.ceil(F.coalesce(F.sum(F.when(F.col("main") == main, F.col("weight"))), F.lit(0)) / BLOCK).cast("int")
-    # The head has been compared with each member already.
+    # Two sets of too different a size can't be linked. Other pairs may have been rejected by the estimate alone.
+    possible = 100 * F.min("fewest") >= percent * F.max("most")
     contested = parts.groupBy("head").agg(
         F.max(F.when(F.col("main"), F.col("component"))).alias("main"), blocks(False).alias("outer"), blocks(True).alias("inner"),
-        F.sum("members").alias("members")).where("outer > 0 and members > 2").drop("members").checkpoint()  # so that Spark can split a large crowd in the join
+        (possible | (F.sum("members") > 2)).alias("open")).where("outer > 0 and open").drop("open").checkpoint()  # so that Spark can split a large crowd in the join
     outside = F.col("component") != F.col("main")
     block = F.when(outside, F.pmod(F.xxhash64("set_id"), "outer")).otherwise(F.col("outer") + F.pmod(F.xxhash64("set_id"), "inner")).cast("int")
     # Blocks from 0 on hold the members outside the head's group, those from ``outer`` on its own. Each of the former meets all blocks.

@@ -47,6 +47,13 @@ def test_groups_equal_brute_force(spark, size, percent):
     assert Counter((r.doc_id, r.n_shingles, r.component_id, bool(r.kept)) for r in found) == expected(rows, size, percent)
 
 
+def test_pairs_whose_sketches_differ_more_than_their_sets(spark):
+    # 400 of 500 words are shared: exactly at the threshold. The sketches of these pairs share 19 values of 32 at most.
+    texts = [" ".join([*(f"w{k}.{i}" for i in range(400)), *(f"{side}{k}.{i}" for i in range(50))]) for k in (20, 88, 224, 343) for side in "ab"]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=1, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(8)}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(i, 5) for i in range(6, 30)] + [(5, 5)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
