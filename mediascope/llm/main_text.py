@@ -4,6 +4,9 @@ A page is cut into text blocks. What a block is and where it stands gives it a c
 one for being called content: the capacities to the two terminals of a graph. Neighbouring blocks, and blocks close in
 the document tree, are tied by smoothness edges. The minimum cut is the cheapest labelling of the whole page, so a short
 line amid an article stays with it although it looks like a menu entry on its own.
+
+Names such as ``sidebar`` or ``comments`` mark boilerplate, but also frames around a whole page that has such a part. So
+an article within a named frame counts if it outweighs all text outside of such frames.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Elements whose content is no text of the page.
 HIDDEN = "script style noscript template title svg math iframe object canvas video audio select option textarea button"
 # Elements that never hold article text, wherever they stand.
-APART = {"nav", "footer", "aside", "form", "dialog", "menu"}
+APART = {"nav", "footer", "aside", "dialog", "menu"}
 MAIN = {"article", "main"}
 INLINE = {*"a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter q ruby rp rt s samp small span "
           "strike strong sub sup time tt u var wbr br link meta source track area base col embed param".split()}
@@ -40,40 +44,58 @@ GOOD = {*"article content entry post story main body text".split()}
 TOKEN = re.compile(
     rf"<!--(?:.*?-->|.*)|<({'|'.join(HIDDEN.split())})(?=[\s/>])(?:.*?</\1\s*>|.*)|<[!?][^>]*(?:>|$)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|[^>]*(?:>|$))", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-UNSEEN = re.compile(r"\bhidden(?![-\w])|aria-hidden\s*=\s*.?true|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Capacities. What an element says of itself outweighs all smoothness edges of a block together.
 CERTAIN, INSIDE, BESIDE, SIBLING = 1000, 60, 12, 8
+# An article in a named frame counts if it has more than this many times the text of any article outside.
+OUTWEIGHS = 2
+
+
+class Place(NamedTuple):
+    """Where text stands: above 0 ``lean`` means content, below 0 boilerplate."""
+
+    lean: int = 0
+    # The words of each frame around it that is named like boilerplate, from the outermost on.
+    frames: tuple[frozenset[str], ...] = ()
+    # Number of the outermost element within the last frame that says it is content.
+    story: int = 0
 
 
 class Block(NamedTuple):
     text: str
     linked: int
     parent: int
-    lean: int
+    place: Place
 
 
-def _lean(name: str, attributes: str, outer: int) -> int:
-    """What an element says about its text: above 0 content, below 0 boilerplate."""
-    if outer <= -CERTAIN:
+def _within(name: str, attributes: str, number: int, outer: Place) -> Place:
+    """The place of text in an element that stands at ``outer``."""
+    if outer.lean <= -CERTAIN or name in ("body", "html"):
         return outer
-    if name in APART or name == "header" and outer <= 0:
-        return -CERTAIN
-    words = {w.lower() for m in NAMES.finditer(attributes) for w in PART.findall(m[1] or m[2] or m[3] or "")} if "=" in attributes else ()
-    if words and (BAD & words) and name not in ("body", "html") or attributes and UNSEEN.search(attributes):
-        return -CERTAIN
-    if name in MAIN or words and GOOD & words and name not in ("body", "html"):
-        return max(outer, INSIDE)
+    if name in APART or name == "header" and outer.lean <= 0:
+        return Place(-CERTAIN)
+    words = set()
+    for key, *values in ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), "".join(values)
+        if key == "hidden" or key == "aria-hidden" and value.strip().lower() == "true" or key == "style" and NO_DISPLAY.search(value):
+            return Place(-CERTAIN)
+        if key in ("class", "id", "role"):
+            words.update(w.lower() for w in PART.findall(value))
+    if name == "form" or BAD & words:
+        return Place(INSIDE * (name in MAIN), (*outer.frames, frozenset(words)), number * (name in MAIN))
+    if name in MAIN or GOOD & words:
+        return Place(INSIDE, outer.frames, outer.story or number)
     return outer
 
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order, without markup; white space within a block is one space."""
     found: list[Block] = []
-    # Open elements: name, own number, lean.
-    stack = [("", 0, 0)]
+    # Open elements: name, own number, place of their text.
+    stack = [("", 0, Place())]
     number, at, parts, linked, in_link = 0, 0, [], 0, False
 
     def close() -> None:
@@ -111,19 +133,34 @@ def blocks_of(page: str) -> list[Block]:
             stack.pop()
         if name not in ("hr", "frame") and not token[0].endswith("/>"):
             number += 1
-            stack.append((name, number, _lean(name, token[4], stack[-1][2])))
+            stack.append((name, number, _within(name, token[4], number, stack[-1][2])))
     if at < len(page):
         parts.append(page[at:])
     close()
     return found
 
 
-def costs(block: Block) -> tuple[int, int]:
+def leans(blocks: list[Block]) -> list[int]:
+    """How each block leans once it is known which frames hold the article of the page."""
+    size: Counter[tuple[tuple[frozenset[str], ...], int]] = Counter()
+    for block in blocks:
+        if block.place.lean > -CERTAIN and (block.place.story or not block.place.frames):
+            size[block.place.frames, block.place.story] += len(block.text) - block.linked
+    outside = max((n for (frames, _), n in size.items() if not frames), default=0)
+    (around, _), most = max(size.items(), key=lambda x: x[1], default=(((), 0), 0))
+    if most <= OUTWEIGHS * outside:
+        around = ()
+    # Frames around the article's own count as well.
+    counts = lambda place: not place.frames or place.story and place.frames == around[: len(place.frames)]
+    return [block.place.lean if counts(block.place) else -CERTAIN for block in blocks]
+
+
+def costs(block: Block, lean: int) -> tuple[int, int]:
     """(cost of calling the block boilerplate, cost of calling it content)."""
-    if block.lean <= -CERTAIN:
+    if lean <= -CERTAIN:
         return 0, CERTAIN
     words = block.text.count(" ") + 1
-    content = block.lean + min(words, 40) + 10 * (block.text[-1] in ".!?…:;\"”»")
+    content = lean + min(words, 40) + 10 * (block.text[-1] in ".!?…:;\"”»")
     return content, 15 + 60 * block.linked // len(block.text)
 
 
@@ -163,13 +200,14 @@ def main_text(page: str | None) -> str:
     blocks = blocks_of(page or "")
     if not blocks:
         return ""
-    source, sink = zip(*map(costs, blocks))
+    lean = leans(blocks)
+    source, sink = zip(*map(costs, blocks, lean))
     edges, latest = [], {}
     for i, block in enumerate(blocks):
         # Elements that speak for themselves are islands: nothing ties them to what surrounds them.
-        if block.lean <= -CERTAIN:
+        if lean[i] <= -CERTAIN:
             continue
-        if i and blocks[i - 1].lean > -CERTAIN:
+        if i and lean[i - 1] > -CERTAIN:
             edges.append((i - 1, i, BESIDE))
         if block.parent in latest:
             edges.append((latest[block.parent], i, SIBLING))

@@ -30,6 +30,24 @@ def test_written_pages(page):
     assert main_text(page) == PAGES[page]
 
 
+STORY = "<h1>Title</h1><p>It was a long day for everyone in the small town, and it was not over yet.</p><p>Yes.</p>"
+SIDE = "<div class='sidebar'><article><p>Popular stories of the week.</p></article></div>"
+COMMENTS = "<section class='comments'><article><p>I was here first, said a reader.</p></article></section>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body class='overflow-hidden' style='overflow:hidden' aria-hidden='false'><article>{STORY}</article></body>",
+    f"<div class='overflow-hidden' data-hidden='x' title='hidden'><article>{STORY}</article></div><p aria-hidden=true>Nobody is to read this line of text.</p>",
+    f"<div class='content-sidebar-wrap'><main>{STORY}{COMMENTS}</main>{SIDE}</div>",
+    f"<div class='has-sidebar'><main><div class='no-comments'><article>{STORY}</article></div></main></div>{SIDE}",
+    f"<main class='with-sidebar'>{STORY}</main>{COMMENTS}",
+    f"<form id='page' action='/'><div class='menu-open'><div class='entry-content'>{STORY}</div>{SIDE}</div></form>",
+    f"<article>{STORY}</article>{COMMENTS}{SIDE}",
+])
+def test_frames_named_after_a_part_of_the_page(page):
+    assert main_text(page) == "Title\nIt was a long day for everyone in the small town, and it was not over yet.\nYes."
+
+
 def test_minimum_cut_is_the_cheapest():
     rng = random.Random(3)
     for _ in range(200):
