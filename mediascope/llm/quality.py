@@ -1,9 +1,11 @@
 """Quality rules with thresholds that follow from the corpus.
 
 What is normal differs between languages and sources, so no cut-off is fixed. Mergeable quantile sketches describe each
-measure per language and source; sources with few documents are judged by their whole language. A document is rejected
-if a measure lies far outside of what is usual among documents of its kind. The spread is taken from the lower half
-only, so that a source with much junk doesn't make junk usual.
+measure per language and source. A document is rejected if a measure lies far outside of what is usual among documents of
+its kind. The spread is taken from the lower half only, so that a source with much junk doesn't make junk usual.
+
+A single document can't tell what its source is like. So the language has a say in what is usual, which halves with each
+further document of the source, and one in how far measures spread, which fades more slowly.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ from mediascope.session import checkpoint_dir
 BLANKS = " \t\n\x0b\f\r"
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-# A source with fewer documents in a language is judged by the language.
-FEWEST_DOCUMENTS = 500
 # How many times the distance from the lower quartile to the median a measure may lie off the median, plus this slack.
 SPREADS = 12
 SLACK = {"symbols_per_word": 0.1, "word_length": 0.8, "repeated_lines": 0.6}
+# The language's say in the spread has fallen to a half when a source has about so many documents.
+SPREAD_DOCUMENTS = 16
 # Thresholds of this many kinds of documents are sent to all tasks; more are joined by shuffle.
 BROADCAST_KINDS = 50_000
 
@@ -48,19 +50,25 @@ def with_counts(texts: DataFrame) -> DataFrame:
         F.aggregate(added, F.lit(0).cast("long"), lambda total, x: total + x).alias("n_repeat_words"))
 
 
-def _usual(sketch: Column, slack: float) -> Column:
-    """The lowest and highest usual value that a sketch shows."""
+def _usual(sketch: Column, slack: float) -> tuple[Column, Column]:
+    """The usual value that a sketch shows, and how far others may lie off it."""
     lower, median = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
-    reach = SPREADS * (median - lower) + slack
-    return F.struct((median - reach).alias("low"), (median + reach).alias("high"))
+    return median, SPREADS * (median - lower) + slack
 
 
 def thresholds(measures: DataFrame) -> DataFrame:
     """(lang, source, a usual range for each measure) from documents (lang, source, measures)."""
     sketched = measures.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(c).alias(c) for c in SLACK)).checkpoint()
     language = sketched.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"all_{c}") for c in SLACK))
-    own = F.col("n") >= FEWEST_DOCUMENTS
-    return sketched.join(language, "lang").select("lang", "source", *(_usual(F.when(own, F.col(c)).otherwise(F.col(f"all_{c}")), slack).alias(c) for c, slack in SLACK.items()))
+
+    def blended(c: str, slack: float) -> Column:
+        (own, own_reach), (whole, whole_reach) = _usual(F.col(c), slack), _usual(F.col(f"all_{c}"), slack)
+        middle = own + (whole - own) * F.pow(F.lit(0.5), F.col("n") - 1)
+        # A few documents show too little spread, never too much of it.
+        reach = own_reach + F.greatest(whole_reach - own_reach, F.lit(0.0)) * SPREAD_DOCUMENTS / (F.col("n") + SPREAD_DOCUMENTS - 1)
+        return F.struct((middle - reach).alias("low"), (middle + reach).alias("high")).alias(c)
+
+    return sketched.join(language, "lang").select("lang", "source", *(blended(c, slack) for c, slack in SLACK.items()))
 
 
 def judge_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

@@ -44,5 +44,18 @@ def test_thresholds_follow_language_and_source(spark):
     assert [found[i] for i in range(len(rows))] == [r[3] for r in rows]
 
 
+def test_small_sources_have_thresholds_of_their_own(spark):
+    def text(i, marks):
+        return " ".join(f"w{i:03}.{k}" + "&" * (k < marks) for k in range(100))
+
+    rows = [("prose", text(i, 0)) for i in range(300)]
+    # 0.3 symbols a word are usual for code, whether there are 8 documents or 60
+    rows += [(source, text(i, 30)) for source, n in (("code", 8), ("more code", 60)) for i in range(n)]
+    rows += [("single", text(0, 90)), ("code", text(9, 90))]
+    docs = spark.createDataFrame([(i, t, "en", source) for i, (source, t) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.kept for r in judge_quality(docs).collect()}
+    assert [i for i in range(len(rows)) if not found[i]] == [len(rows) - 2, len(rows) - 1]
+
+
 def test_no_rows(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).collect() == []
