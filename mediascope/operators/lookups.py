@@ -129,14 +129,16 @@ def caption_documents(captions: DataFrame, images: DataFrame, img_id: str = "img
                       caption: str = "img_caption", order: str = "seq") -> DataFrame:
     """Normalise image ids, comma-join captions per image in input order, keep images that exist.
 
-    Ids are compared without directories, extension case or surrounding space.
-    Captions are gathered with an ordered ``collect_list`` per image, so one
-    image's captions form one group; images themselves are a semi join.
+    Ids are compared without directories, extension case or surrounding space,
+    and without the caption's number that may follow the file name, as in
+    ``7.jpg#2`` or ``7.jpg.1#2``. A row that repeats counts once. One image's
+    captions form one group; images themselves are a semi join.
     """
     norm = lambda c: F.lower(F.regexp_extract(F.trim(c), r"([^/\\]+)$", 1))
-    caps = captions.select(norm(F.col(img_id)).alias("image_id"), F.col(caption), F.col(order))
+    file = F.regexp_replace(F.trim(img_id), r"(\.\d+)?#\d+$", "")
+    caps = captions.select(norm(file).alias("image_id"), F.col(caption), F.col(order))
     grouped = caps.groupBy("image_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(order, caption))), lambda s: s[caption]), ",").alias("captions")
+        F.array_join(F.transform(F.array_sort(F.collect_set(F.struct(order, caption))), lambda s: s[caption]), ",").alias("captions")
     )
     present = images.select(norm(F.col(img_id)).alias("image_id")).distinct()
     return grouped.join(present, "image_id", "inner")
