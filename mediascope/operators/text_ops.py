@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,16 @@ def chunk_text(df: DataFrame, text: str, size: int = 400, threshold: int = 512,
     return out.withColumn(chunk_no, F.col(chunk_no).cast("int")).drop("_w", "_n", "_i", text)
 
 
+def fitting_parts(text: str, size: int) -> Column:
+    """A text in parts of at most ``size`` characters, which joined give it back.
+
+    A part ends after the last sentence that fits, else before white space, and
+    within a word only if the word is longer than a part.
+    """
+    part = rf"(?Us)(.{{1,{size}}}\z|.{{0,{size - 1}}}[.!?…](?=\s)|.{{1,{size}}}(?=\s)|.{{1,{size}}})"
+    return F.when(F.char_length(text) <= size, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(part), 1))
+
+
 # A sentence ends at ., ! or ? (possibly repeated, possibly closing quotes) followed by white space or the end.
 SENTENCE = r"(?U)\S[^.!?]*+(?:[.!?]++(?![\"'»”)]*+(?:\s|$))[^.!?]*+)*+[.!?]*+[\"'»”)]*+"
 

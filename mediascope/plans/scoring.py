@@ -21,7 +21,7 @@ from mediascope.functions import text as T
 from mediascope.operators import inference as INF
 from mediascope.operators import lexicon as LX
 from mediascope.operators.ranking import extremes_per_group
-from mediascope.operators.text_ops import chunk_text
+from mediascope.operators.text_ops import chunk_text, fitting_parts
 from mediascope.plans import news as N
 from mediascope.plans import tweets as TW
 from mediascope.plans.common import current, tables, write_scored
@@ -152,18 +152,24 @@ def extremes_subset(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame
 def translate(df: DataFrame, text: str, loader: Callable = LX.translation_model, max_chars: int | None = None) -> DataFrame:
     """``df`` plus ``text_en`` and ``status``: each distinct text translated once.
 
-    Texts longer than ``max_chars`` are not sent to the model (status ``too_long``).
+    The model gets texts of fewer than ``max_chars`` characters. Longer ones are
+    cut at sentence ends, and their translated parts joined again in order; if a
+    part fails, the text has status ``error``.
     """
-    if max_chars is not None:
-        short = df.where(F.char_length(text) < max_chars)
-        long = df.where(~(F.char_length(text) < max_chars) | F.col(text).isNull())
-    else:
-        short, long = df, None
-    out = INF.score_distinct(short, text, loader, StringType()).withColumnRenamed("value", "text_en")
-    if long is not None:
-        out = out.unionByName(long.withColumn("text_en", F.lit(None).cast("string"))
-                              .withColumn("status", F.when(F.col(text).isNull(), "error").otherwise("too_long")))
-    return out
+    if max_chars is None:
+        return INF.score_distinct(df, text, loader, StringType()).withColumnRenamed("value", "text_en")
+    key = ["_text1", "_text2"]
+    keyed = df.select("*", *(c.alias(k) for c, k in zip(INF.text_key(text), key)))
+    unique = keyed.where(F.col(text).isNotNull()).groupBy(*key).agg(F.any_value(text).alias("_text"))
+    parts = unique.select(*key, F.posexplode(fitting_parts("_text", max_chars - 1)).alias("_no", "_part"))
+    # Models may trim their input, so the white space between parts is kept aside.
+    gap = F.when(F.col("_no") > 0, F.regexp_extract("_part", r"(?U)^\s*", 0)).otherwise("")
+    parts = parts.withColumn("_gap", gap).withColumn("_part", F.substring("_part", F.length("_gap") + 1, F.length("_part")))
+    scored = INF.score_distinct(parts, "_part", loader, StringType())
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_no", "_gap", "value"))), lambda x: F.concat(x["_gap"], x["value"])), "")
+    whole = scored.groupBy(*key).agg(
+        F.when(F.count("value") == F.count("*"), joined).alias("text_en"), F.when(F.count_if(F.col("status") != "ok") == 0, "ok").otherwise("error").alias("status"))
+    return keyed.join(whole, key, "left").withColumn("status", F.coalesce("status", F.lit("error"))).drop(*key)
 
 
 def translate_posts(spark: SparkSession, base_dir: str, subset: str = "extremes", loader: Callable = LX.translation_model,

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from mediascope.operators import inference as INF
 from mediascope.operators import lexicon as LX
+from mediascope.operators.text_ops import fitting_parts
 from mediascope.plans import scoring as S
 
 # Clearly polar sentences, made up for the test, with the polarity they were written with.
@@ -125,3 +126,29 @@ def test_token_cost_total_is_sum_of_chats(spark, sf001):
 
 def test_translation_glossary():
     assert LX.GlossaryTranslator().translate("Hilfe für die Familie") == "Help for the Family"
+
+
+class ShortTextsOnly:
+    def predict(self, texts):
+        if any(len(t) >= 40 or "boom" in t for t in texts):
+            raise RuntimeError("model failure")
+        return [t.strip().upper() for t in texts]
+
+
+def short_texts_only():
+    return ShortTextsOnly()
+
+
+def test_long_texts_are_translated_in_parts(spark):
+    # Made-up texts: short, of several sentences, without sentence ends, one long word, and one with a failing part.
+    texts = ["short one.", "The first sentence.  The second one is here!\n\nIs this the third? Yes, 3.5 times.", "no end " * 20 + "x", "y" * 100, "",
+             "All is well here. " * 3 + "boom"]
+    rows = [(i, t) for i, t in enumerate([*texts, texts[1], None])]
+    found = {r.id: (r.text_en, r.status) for r in S.translate(spark.createDataFrame(rows, "id int, text string"), "text", short_texts_only, 40).collect()}
+    assert found == {i: (None, "error") if t is None or "boom" in t else (t.upper(), "ok") for i, t in rows}
+
+
+def test_parts_end_with_sentences(spark):
+    text = "The first sentence. The second one is here! Is this the third?"
+    parts = spark.createDataFrame([(text,)], "text string").select(fitting_parts("text", 39)).first()[0]
+    assert parts == ["The first sentence.", " The second one is here!", " Is this the third?"]
