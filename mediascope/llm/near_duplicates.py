@@ -196,6 +196,19 @@ def _crowd_links(crowds: DataFrame, groups: DataFrame, full: DataFrame, percent:
     return found.groupBy("head", "x", "y").applyInArrow(links, "a long, b long").checkpoint()
 
 
+def short_runs(percent: int) -> dict[int, list[int]]:
+    """Lengths below ``RUN`` of the runs that some small sets need as well, and the sizes of these sets."""
+    sizes: dict[int, set[int]] = {}
+    for union in range(1, SKETCH + 1):
+        for changes in range(1, union):
+            # The changes part what is shared into one more run than there are changes.
+            shared = union - changes
+            longest = -(-shared // (changes + 1))
+            if 100 * shared >= percent * union and longest < RUN:
+                sizes.setdefault(longest, set()).update(range(shared, union + 1))
+    return {length: sorted(found) for length, found in sizes.items()}
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
 
@@ -212,9 +225,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
         rows.where("set_id is not null").groupBy("set_id")
         .agg(F.min(F.struct("owner", "_a", "_b", "n_shingles", "sketch")).alias("x"), F.count("*").alias("copies")).select("set_id", "x.*").checkpoint()
     )
-    # Small sets need shorter runs: one change parts seven codes into runs of three.
-    runs = F.when(F.size("sketch") < RUN, F.array(F.xxhash64("sketch"))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size("sketch") - RUN, F.lit(0))), lambda i: F.xxhash64(F.slice("sketch", i + 1, RUN))))
+    runs_of = lambda length: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("sketch") - length, F.lit(0))), lambda i: F.xxhash64(F.slice("sketch", i + 1, length)))
+    runs = F.when(F.size("sketch") < RUN, F.array(F.xxhash64("sketch"))).otherwise(runs_of(RUN))
+    for length, sizes in short_runs(percent).items():
+        runs = F.when(F.col("n_shingles").isin(sizes), F.array_union(runs, runs_of(length))).otherwise(runs)
     lists = sets.select("set_id", "n_shingles", F.explode(runs).alias("value"))
     lists = lists.withColumn("members", F.count("*").over(Window.partitionBy("value"))).where("members > 1")
     lists = lists.withColumn("met", F.sum("members").over(Window.partitionBy("set_id"))).checkpoint()

@@ -54,6 +54,12 @@ def test_pairs_whose_sketches_differ_more_than_their_sets(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(8)}
 
 
+def test_short_texts_with_one_more_word(spark):
+    texts = [" ".join(f"w{k}.{i}" for i in range(n)) for k in range(40) for n in (8, 9)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(80)}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(i, 5) for i in range(6, 30)] + [(5, 5)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
