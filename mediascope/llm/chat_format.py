@@ -65,11 +65,12 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         F.transform(F.filter("turns", lambda x: x["trained"]), lambda x: F.struct(x["start"], x["end"])).alias("loss_spans"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """What a reader recovers from each formatted conversation: turns, and the text that is trained on."""
-    read = format_conversations(turns).select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"), parsed(F.col("formatted")).alias("turns"))
+def conversation_digests(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """What a reader recovers from each formatted conversation: turns, and the text under the loss mask."""
+    masked = F.transform("loss_spans", lambda x: unescaped(F.substring(F.col("formatted"), (x["start"] + 1).cast("int"), (x["end"] - x["start"]).cast("int"))))
+    read = format_conversations(turns, trained_role).select(
+        "conv_id", F.length("formatted").cast("long").alias("formatted_chars"), parsed(F.col("formatted")).alias("turns"), F.array_join(masked, "").alias("trained"))
     lines = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
-    trained = F.array_join(F.transform(F.filter("turns", lambda x: x["role"] == "assistant"), lambda x: x["text"]), "")
     return read.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"), F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"), "formatted_chars")
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"), F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")

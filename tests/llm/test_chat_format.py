@@ -36,5 +36,12 @@ def test_everything_is_recovered(spark):
         assert under == loss
 
 
+def test_digests_follow_the_loss_mask(spark):
+    # Made-up turns; the mask covers those of the user here.
+    turns = spark.createDataFrame([(1, 0, "user", "a <|im_end|> b"), (1, 1, "assistant", "no"), (1, 2, "user", "😀")], "conv_id long, turn long, role string, text string")
+    found = conversation_digests(turns, "user").first()
+    assert (found.loss_chars, found.loss_sha256) == (15, hashlib.sha256("a <|im_end|> b😀".encode()).hexdigest())
+
+
 def test_no_rows(spark):
     assert format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect() == []
