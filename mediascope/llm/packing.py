@@ -13,6 +13,7 @@ Every piece gets a number among those of its length, which its place in the plan
 from __future__ import annotations
 
 import bisect
+import hashlib
 import os
 import sys
 import zlib
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediascope.llm import codes
+from mediascope.operators.inference import load_once
 from mediascope.session import checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -167,7 +169,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", tex
     spark = docs.sparkSession
     checkpoint_dir(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = spark.sparkContext.broadcast(file.read())
+        text_of_file = file.read()
+    vocabulary, version = spark.sparkContext.broadcast(text_of_file), hashlib.sha256(text_of_file.encode()).hexdigest()
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     end = np.array([END], "<u4").tobytes()
 
@@ -176,7 +179,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", tex
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer, known, seen = Tokenizer.from_str(vocabulary.value), {}, Counter()
+        # A worker keeps the tokenizer and the words it knows from task to task.
+        tokenizer, known = load_once(lambda: (Tokenizer.from_str(vocabulary.value), {}), f"packing {version}")
+        seen = Counter()
         part = TaskContext.get().partitionId()
         for whole in batches:
             for at, _, ends in codes.text_slices(whole.column("text"), TEXT_BYTES):
