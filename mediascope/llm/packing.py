@@ -140,7 +140,7 @@ def token_bytes(texts: pa.Array, tokenizer, known: dict[str, bytes]) -> Iterator
     """Token ids of each text as little-endian 32-bit numbers. White space parts tokens, so words are coded once."""
     words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     if len(known) > REMEMBERED:
         known.clear()
     new = [word for word in distinct if word not in known]
