@@ -56,23 +56,19 @@ def dedupe(df: DataFrame, keys: list[str], order: list | None = None) -> DataFra
     return first_per_key(df, keys, order)
 
 
+MESSAGE_KEY = ["chat", "message_datetime", "message_text"]
+
+
+def export_order() -> list[Column]:
+    """Oldest export first, then the smallest message id; the other columns break any further tie."""
+    rest = [F.col(c).asc_nulls_first() for c in MESSAGE_COLUMNS if c not in ("exported_at", "message_id")]
+    return [F.col("exported_at").asc(), F.col("message_id").asc(), *rest]
+
+
 def merge_messages(messages: DataFrame) -> DataFrame:
     """Merge overlapping chat exports into one row per ``(chat, message_datetime, message_text)``.
 
     The oldest export wins, then the smallest message id. Rows without a time
     cannot be keyed and must be quarantined by the caller first.
     """
-    order = [F.col("exported_at").asc(), F.col("message_id").asc()] + [
-        F.col(c).asc_nulls_first() for c in MESSAGE_COLUMNS if c not in ("exported_at", "message_id")
-    ]
-    return first_per_key(messages, ["chat", "message_datetime", "message_text"], order)
-
-
-def merge_increment(old: DataFrame, new: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Append a batch and keep the first row per key, old rows first on equal order.
-
-    Rows carry their batch (0 for stored rows, 1 for the new batch) as the
-    first sort key's tie-breaker, so a key already stored is never replaced.
-    """
-    both = old.withColumn("_batch", F.lit(0)).unionByName(new.withColumn("_batch", F.lit(1)), allowMissingColumns=True)
-    return first_per_key(both, keys, list(order) + ["_batch"]).drop("_batch")
+    return first_per_key(messages, MESSAGE_KEY, export_order())

@@ -19,13 +19,15 @@ from mediascope.operators import aggregates as A
 from mediascope.operators import filters as FL
 from mediascope.operators import lookups as L
 from mediascope.operators import ranking as R
-from mediascope.operators.dedupe import dedupe, merge_messages
+from mediascope.operators.dedupe import MESSAGE_KEY, dedupe, export_order
 from mediascope.operators.graph import degrees
 from mediascope.operators.search import keyword_search as search_keywords
 from mediascope.operators.search import match_counts as count_matches
 from mediascope.operators.text_ops import chunk_text, split_sentences
-from mediascope.plans.common import CURRENT_CTE, WS_SQL, current, tables, with_sql, write_stage
+from mediascope.plans.common import CURRENT_CTE, WS_SQL, current, stage_path, tables, with_sql, write_stage
+from mediascope.schemas import MESSAGE_COLUMNS
 from mediascope.sources.stoplists import stoplist_words
+from mediascope.sources.stored import StoredTable, merge_increment
 
 
 def clean_chat_text(messages: DataFrame) -> DataFrame:
@@ -52,15 +54,32 @@ WHERE len(list_filter(string_split(t, ' '), lambda w: length(w) > 5)) > 0
 """
 
 
-def quarantine_undated(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split exports into rows with a message time and rows without one."""
-    return messages.where(F.col("message_datetime").isNotNull()), messages.where(F.col("message_datetime").isNull())
+def merge_exports(exports: DataFrame, merged: StoredTable, undated: StoredTable) -> int:
+    """Adds a batch of chat exports to the ``merged`` table; returns the number of new rows.
 
+    A key ``(chat, message_datetime, message_text)`` is stored once and never replaced. Rows without a time have no key
+    and go to ``undated``, each distinct row once. Merging a batch again, or after a stop half-way, adds nothing twice.
+    """
+    rows = exports.select(MESSAGE_COLUMNS)
+    merge_increment(undated, rows.where(F.col("message_datetime").isNull()), MESSAGE_COLUMNS, ["chat"])
+    dated = rows.where(F.col("message_datetime").isNotNull()).withColumn("message_month", F.trunc("message_datetime", "month"))
+    return merge_increment(merged, dated, ["message_month", *MESSAGE_KEY], export_order())
 
-def telegram_ingest_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All exports merged to one row per ``(chat, message_datetime, message_text)``, oldest export winning."""
-    dated, _ = quarantine_undated(tables(spark, base_dir).messages)
-    return merge_messages(dated)
+
+def merged_messages(spark: SparkSession, path: str) -> StoredTable:
+    """The table of merged exports at ``path``, partitioned by the message's UTC month."""
+    return StoredTable(spark, path, ["message_month"])
+
+
+def telegram_ingest_merge(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """All exports merged into the table at ``output`` (a new one if not given), which is returned.
+
+    Rows without a time go to the table ``<output>_undated``.
+    """
+    output = output or stage_path(spark, "messages_merged")
+    merged = merged_messages(spark, output)
+    merge_exports(tables(spark, base_dir).messages, merged, StoredTable(spark, f"{output}_undated"))
+    return merged.read().select(MESSAGE_COLUMNS)
 
 
 TELEGRAM_INGEST_MERGE_SQL = """

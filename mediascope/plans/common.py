@@ -106,7 +106,3 @@ def with_sql(*ctes: str) -> str:
 
 def utc_date_sql(col: str) -> str:
     return f"CAST(timezone('UTC', {col}) AS DATE)"
-
-
-def rows_of(df: DataFrame) -> DataFrame:
-    return df.select(F.count("*").alias("rows"))

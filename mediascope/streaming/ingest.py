@@ -1,34 +1,21 @@
 """Streaming chat ingest: landed export files merged into one message table, exactly once.
 
-Exports land as Parquet files in a landing folder, in export order (a later
-export's files land after an earlier one's). The stream reads them with the
-declared message schema and merges every micro-batch into the sink with
-``foreachBatch``:
+Exports land as Parquet files in a landing folder, in export order (a later export's files land after an earlier one's).
+The stream reads them with the declared message schema and merges every micro-batch with ``merge_exports``: a key is
+stored once, the oldest export winning, and rows without a time go to a table of their own. Both tables take a batch in
+one step, so a stop at any moment leaves whole batches only, and a batch that comes again adds nothing.
 
-- rows without ``message_datetime`` cannot be keyed and go to a quarantine table;
-- inside the batch, one row per ``(chat, message_datetime, message_text)`` is
-  kept: the earliest export, then the smallest message id (old rows win);
-- keys already stored are dropped by an anti join with the sink, so a
-  re-export, a late row of an old day or a replayed batch after a restart
-  never writes a key twice. Null texts compare equal, as in the batch merge.
-
-The sink is partitioned by the message's UTC day and each batch reads only
-the days it touches, so the anti join costs the batch's days, not the whole
-history. Late rows are kept: no watermark drops them, because the sink itself
-is the dedupe state.
+The merged table is partitioned by the message's UTC month and a batch reads only the months it touches, not the whole
+history. Late rows are kept: no watermark drops them, as the table itself knows which keys have come.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mediascope.operators.dedupe import merge_messages
+from mediascope.plans.chats import merge_exports, merged_messages
 from mediascope.schemas import MESSAGE_COLUMNS, schema
-from mediascope.sources.sinks import path_exists
-
-KEY = ["chat", "message_datetime", "message_text"]
-DAY = "message_day"
+from mediascope.sources.stored import StoredTable
 
 
 def message_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,28 +25,11 @@ def message_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def unseen_keys(batch: DataFrame, sink: str) -> DataFrame:
-    """Rows of ``batch`` (one per key, with ``message_day``) whose key is not in the sink yet."""
-    spark = batch.sparkSession
-    if not path_exists(spark, sink):
-        return batch
-    days = [r[0] for r in batch.select(DAY).distinct().collect()]
-    stored = spark.read.parquet(sink).where(F.col(DAY).isin(days)).select(DAY, *KEY)
-    cond = [batch[c].eqNullSafe(stored[c]) for c in [DAY, *KEY]]
-    return batch.join(stored, cond, "left_anti")
-
-
 def merge_batch(batch: DataFrame, sink: str, quarantine: str) -> None:
     """Merge one micro-batch of exports into the sink (and undated rows into the quarantine table)."""
+    spark = batch.sparkSession
     batch = batch.persist()
-    undated = batch.where(F.col("message_datetime").isNull())
-    if undated.limit(1).count():
-        undated.write.mode("append").parquet(quarantine)
-    firsts = merge_messages(batch.where(F.col("message_datetime").isNotNull()))
-    keyed = firsts.withColumn(DAY, F.to_date("message_datetime")).persist()
-    new = unseen_keys(keyed, sink)
-    new.write.mode("append").partitionBy(DAY).parquet(sink)
-    keyed.unpersist()
+    merge_exports(batch, merged_messages(spark, sink), StoredTable(spark, quarantine))
     batch.unpersist()
 
 
@@ -67,8 +37,8 @@ def ingest_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Process every landed export not yet processed (``availableNow``), then stop.
 
-    Progress is kept in ``checkpoint``; calling again later resumes with the
-    files that landed since, and a batch replayed after a crash is harmless.
+    Progress is kept in ``checkpoint``; calling again later resumes with the files that landed since. After many small
+    batches, ``merged_messages(spark, sink).compact()`` puts their files together.
     """
     query = (
         message_stream(spark, landing, max_files_per_trigger).writeStream
@@ -82,4 +52,4 @@ def ingest_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
 
 def read_merged(spark: SparkSession, sink: str) -> DataFrame:
     """The merged message table, in the input's column order."""
-    return spark.read.parquet(sink).select(*MESSAGE_COLUMNS)
+    return merged_messages(spark, sink).read().select(*MESSAGE_COLUMNS)

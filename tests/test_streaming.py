@@ -3,9 +3,10 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from mediascope.schemas import schema
+from mediascope.sources.stored import StoredTable
 from mediascope.streaming import counts as SC
 from mediascope.streaming import ingest as SI
 
@@ -38,16 +39,43 @@ def test_ingest_restart_late_rows_quarantine_and_replay(spark, tmp_out):
     kept = {r["message_id"]: r for r in got}
     assert kept[1]["message_views"] == 1
     assert 3 in kept
-    assert spark.read.parquet(quar).count() == 1
+    assert StoredTable(spark, quar).read().count() == 1
+
+
+def counts(spark, changes):
+    return {(r["query"], r["bucket_start"].day): r["tweet_count"] for r in SC.read_counts(spark, changes).collect()}
 
 
 def test_counts_follow_the_latest_version_of_a_message(spark, tmp_out):
-    landing, state, deltas, ckpt = (os.path.join(tmp_out, p) for p in ("landing", "state", "deltas", "ckpt"))
+    landing, changes, ckpt = (os.path.join(tmp_out, p) for p in ("landing", "changes", "ckpt"))
     queries = {"housing": [["wohnung"]], "asylum": [["asyl"]]}
-    land(spark, landing, [msg("a", 1, 0, "suche wohnung", 1), msg("a", 2, 0, "asyl antrag", 1)])
-    SC.count_stream(spark, landing, state, deltas, ckpt, queries)
-    # The re-export of message 1 changed its text from a housing to an asylum post.
-    land(spark, landing, [msg("a", 1, 0, "asyl frage", 2, views=5)])
-    SC.count_stream(spark, landing, state, deltas, ckpt, queries)
-    got = {(r["query"], r["bucket_start"]): r["tweet_count"] for r in SC.read_counts(spark, deltas).collect()}
-    assert got == {("asylum", dt.datetime(2022, 3, 1)): 2}
+    # Made-up exports.
+    land(spark, landing, [msg("a", 1, 0, "suche wohnung", 1), msg("a", 2, 0, "asyl antrag", 1), msg("a", 3, None, "wohnung", 1), msg("a", 4, 0, None, 1)])
+    SC.count_stream(spark, landing, changes, ckpt, queries)
+    assert counts(spark, changes) == {("housing", 1): 1, ("asylum", 1): 1}
+    # Message 1 has another text now, message 2 moved to the next day, and an old export of message 1 arrives late.
+    land(spark, landing, [msg("a", 1, 0, "asyl frage", 3, views=5), msg("a", 2, 24 * 60, "asyl antrag", 3), msg("a", 1, 0, "wohnung wohnung", 2)])
+    SC.count_stream(spark, landing, changes, ckpt, queries)
+    assert counts(spark, changes) == {("asylum", 1): 1, ("asylum", 2): 1}
+
+
+def test_counts_after_a_stop_between_writes(spark, tmp_out):
+    landing, changes, ckpt = (os.path.join(tmp_out, p) for p in ("landing", "changes", "ckpt"))
+    queries = {"housing": [["wohnung"]]}
+    land(spark, landing, [msg("a", 1, 0, "wohnung", 1), msg("a", 2, 0, "wohnung", 1)])
+    SC.count_stream(spark, landing, changes, ckpt, queries)
+    land(spark, landing, [msg("a", 2, 0, "nichts", 2), msg("a", 3, 0, "wohnung", 2)])
+    write = SC.write_changes
+
+    def stopped(df, batch, path):
+        write(df, batch, path)
+        raise RuntimeError("stopped after the write, before the batch was done")
+
+    SC.write_changes = stopped
+    try:
+        with pytest.raises(Exception, match="stopped after the write"):
+            SC.count_stream(spark, landing, changes, ckpt, queries)
+    finally:
+        SC.write_changes = write
+    SC.count_stream(spark, landing, changes, ckpt, queries)
+    assert counts(spark, changes) == {("housing", 1): 2}
