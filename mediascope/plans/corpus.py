@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mediascope.functions import keys as K
 from mediascope.functions import text as T
 from mediascope.operators import aggregates as A
-from mediascope.operators.dedupe import first_per_key
+from mediascope.operators.dedupe import first_per_key, merge_messages
 from mediascope.operators.ranking import union_sources
 from mediascope.plans import chats, news, tweets
 from mediascope.plans.common import (CURRENT_CTE, NEWS_MERGE_CTE, TWEETS_CTE, WS_SQL, tables, with_sql,
@@ -52,7 +52,7 @@ def conform_news(merged_index: DataFrame) -> DataFrame:
 def posts_union(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Chats, tweets and news hits in one canonical ``posts`` table (repeats kept)."""
     t = tables(spark, base_dir)
-    merged_chats = chats.merge_messages(chats.quarantine_undated(t.messages)[0])
+    merged_chats = merge_messages(t.messages.where("message_datetime is not null"))
     posts = union_sources(
         conform_chats(merged_chats),
         conform_tweets(tweets.flatten_tweet_pages(t.tweet_pages)),
@@ -138,7 +138,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY title ORDER BY link NULLS LAST)
 def stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows surviving each stage of the chat and tweet cleaning runs."""
     t = tables(spark, base_dir)
-    merged = chats.merge_messages(chats.quarantine_undated(t.messages)[0])
+    merged = merge_messages(t.messages.where("message_datetime is not null"))
     corpus = chat_corpus(t.messages)
     flat = tweets.flatten_tweet_pages(t.tweet_pages)
     tw_clean = tweets.clean_tweet_text(tweets.distinct_texts(flat.where(F.col("text").isNotNull() & (F.col("text") != ""))))

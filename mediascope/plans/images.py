@@ -33,8 +33,7 @@ def image_topics(images: DataFrame, captions: DataFrame, stoplist: list[str], me
     if method == "kmeans":
         clustered = V.kmeans(images, "embedding", k, seed).select("image_id", F.col("cluster").alias("topic"))
     else:
-        dims = len(images.select("embedding").first()[0] or [])
-        clustered = DN.density_clusters(images, "image_id", "embedding", dims, min_cluster_size, min_cluster_size, seed=seed)
+        clustered = DN.density_clusters(images, "image_id", "embedding", min_cluster_size, min_cluster_size)
     docs = clustered.join(captions, "image_id").select(F.col("image_id").cast("string").alias("doc_key"), "topic",
                                                       F.col("captions").alias("text"))
     top = TP.topic_terms(TP.term_counts(docs, stoplist), terms)
