@@ -13,12 +13,13 @@ semantics on Unicode text:
 from __future__ import annotations
 
 import json
-import unicodedata
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from mediascope.functions import emoji as EM
+
 # Python's whitespace class, one or more characters.
 WS = r"(?U)[\s\x1c-\x1f]+"
 WS_CHAR = r"\s\x1c-\x1f"
@@ -26,9 +27,6 @@ WORD_CHAR = r"\p{L}\p{N}_"
 URL = rf"(?U)https?://[^{WS_CHAR}]+"
 # Emoji deleted before entity tagging: emoticons, pictographs, transport and map symbols, regional indicators.
 SMILEY_RANGES = r"[\x{1F600}-\x{1F64F}\x{1F300}-\x{1F5FF}\x{1F680}-\x{1F6FF}\x{1F1E0}-\x{1F1FF}]"
-# Code points treated as emoji when turning emoji into names.
-EMOJI_BLOCKS = [(0x2300, 0x23FF), (0x2600, 0x27BF), (0x2B00, 0x2BFF), (0x1F000, 0x1FAFF)]
-EMOJI_CLASS = "[" + "".join(rf"\x{{{lo:X}}}-\x{{{hi:X}}}" for lo, hi in EMOJI_BLOCKS) + "]"
 # Lines of article text starting with these are footers or share prompts.
 FOOTER_PREFIXES = ["Copyright", "Follow", "©"]
 # Lines containing any of these, in any case, are subscription or contact boilerplate.
@@ -105,28 +103,28 @@ def strip_tweet_markup(c, legacy: bool = False) -> Column:
 
 @lru_cache(maxsize=1)
 def emoji_names_json() -> str:
-    """Emoji to name, from the Unicode character database, as one JSON object.
-
-    Names are lower case with underscores: ``🏠`` becomes ``house_building``.
-    The table is derived by rule from ``unicodedata`` over the emoji blocks.
-    """
-    names = {}
-    for lo, hi in EMOJI_BLOCKS:
-        for cp in range(lo, hi + 1):
-            name = unicodedata.name(chr(cp), "")
-            if name:
-                names[chr(cp)] = name.lower().replace(" ", "_").replace("-", "_")
-    return json.dumps(names, ensure_ascii=False)
+    """Emoji to short name as one JSON object."""
+    return json.dumps(EM.names() | EM.flag_names(SparkSession.getActiveSession()), ensure_ascii=False)
 
 
 def emoji_to_words(c) -> Column:
-    """Replace emoji by their names, delete non-word symbols, collapse and trim."""
+    """Replace emoji by their short names, delete non-word symbols, collapse and trim.
+
+    A skin tone follows the name. Longer emoji are replaced first, as they can contain shorter ones.
+    """
     names = F.from_json(F.lit(emoji_names_json()), "map<string,string>")
     text = _col(c)
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit("(" + EMOJI_CLASS + ")"), 1))
-    named = F.aggregate(
-        found, text, lambda acc, e: F.replace(acc, e, F.coalesce(F.element_at(names, e), F.lit("")))
-    )
+    every = lambda text, pattern: F.regexp_extract_all(text, F.lit(f"({pattern})"), 1)
+    found = F.array_sort(F.array_distinct(every(text, EM.SEQUENCE)), lambda a, b: F.length(b) - F.length(a))
+    tone = r"[\x{1F3FB}-\x{1F3FF}]"
+
+    def name(emoji: Column) -> Column:
+        plain = F.regexp_replace(emoji, rf"\x{{FE0F}}|{tone}", "")
+        parts = F.transform(every(plain, EM.PART), lambda x: F.element_at(names, x))
+        tones = F.transform(F.array_distinct(every(emoji, tone)), lambda x: F.element_at(names, x))
+        return F.array_join(F.concat(F.array(F.coalesce(F.element_at(names, plain), F.array_join(parts, "_"))), tones), "_")
+
+    named = F.aggregate(found, text, lambda acc, e: F.replace(acc, e, name(e)))
     words_only = F.regexp_replace(named, rf"(?U)[^{WORD_CHAR}{WS_CHAR}]", "")
     return normalize_space(words_only, trim=True)
 

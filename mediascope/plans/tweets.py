@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediascope.functions import dates as D
+from mediascope.functions import emoji as EM
 from mediascope.functions import text as T
 from mediascope.operators.dedupe import first_per_key
 from mediascope.plans.common import TWEETS_CTE, WS_SQL, tables, with_sql, write_stage
@@ -61,15 +62,12 @@ def twitter_clean(spark: SparkSession, base_dir: str, output: str | None = None)
 
 
 def _emoji_map_sql() -> str:
-    import json
-
-    names = json.loads(T.emoji_names_json())
-    values = ", ".join("('" + k + "', '" + v + "')" for k, v in names.items())
+    """Names of single emoji, and the one flag that the tables hold; SQL has no list of countries."""
+    names = EM.names() | {EM.flag("UA"): "flag_Ukraine"}
+    values = ", ".join("('" + k + "', '" + v.replace("'", "''") + "')" for k, v in names.items())
     return f"em AS (SELECT MAP(list(k), list(v)) AS m FROM (VALUES {values}) AS e(k, v))"
 
 
-_EMOJI_RE = "[" + "".join(f"\\x{{{lo:X}}}-\\x{{{hi:X}}}" for lo, hi in T.EMOJI_BLOCKS) + "]"
-
 TWITTER_CLEAN_SQL = with_sql(TWEETS_CTE, _emoji_map_sql()) + f"""
 , d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY text ORDER BY query, id, page) AS rn
                        FROM tw WHERE text IS NOT NULL AND text <> '') WHERE rn = 1)
@@ -82,8 +80,8 @@ TWITTER_CLEAN_SQL = with_sql(TWEETS_CTE, _emoji_map_sql()) + f"""
              '@#', '  '), '{WS_SQL}+', ' ', 'g') AS t
          FROM d)
 , s2 AS (SELECT query, id, created_at,
-           list_reduce(list_prepend(t, list_distinct(regexp_extract_all(t, '{_EMOJI_RE}'))),
-                       lambda acc, e: replace(acc, e, coalesce(m[e], ''))) AS t
+           list_reduce(list_prepend(t, list_distinct(regexp_extract_all(t, '{EM.SEQUENCE}'))),
+                       lambda acc, e: replace(acc, e, coalesce(m[regexp_replace(e, '\\x{{FE0F}}', '')], ''))) AS t
          FROM s1, em WHERE len(list_filter(string_split(t, ' '), lambda w: length(w) > 5)) > 0)
 , s3 AS (SELECT query, id, created_at,
            regexp_replace(regexp_replace(regexp_replace(t, '[^\\p{{L}}\\p{{N}}_\\s\\p{{Z}}\\x0b\\x1c-\\x1f\\x85]', '', 'g'),
