@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mediascope.functions import keys as K
+from mediascope.operators.inference import text_key
 
 BROADCAST_ROWS = 1_000_000
 
@@ -71,28 +72,32 @@ def attach_region(df: DataFrame, regions: DataFrame, key: str = "chat", general_
     return df.join(bounded_broadcast(lk), key, "left").withColumn("state", state)
 
 
-def gazetteer_region(df: DataFrame, text: str, gazetteer: DataFrame, default: str = "general",
-                     max_places: int = 256) -> DataFrame:
-    """Region of the first place, in ascending ``rank``, that is a substring of ``text``.
+def _letter_groups(text: str, sizes: list[int]) -> Column:
+    """All runs of ``sizes`` characters in a text, each once."""
+    runs = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), 1) for size in sizes]
+    return F.array_distinct(F.concat(*runs))
 
-    A gazetteer of up to ``max_places`` entries becomes one ``CASE`` chain of
-    ``contains`` tests, evaluated inside generated JVM code with no join at all.
-    A larger one is matched by a vectorised Aho-Corasick scan in Python
-    workers, one pass over each text whatever the number of places; it is
-    broadcast behind a size check.
+
+def gazetteer_region(df: DataFrame, text: str, gazetteer: DataFrame, default: str = "general") -> DataFrame:
+    """Region and name of the first place, in ascending ``rank``, that is a substring of ``text``.
+
+    Each place is filed under the rarest group of three letters in it, by the gazetteer itself (shorter places under all
+    their letters). A text proposes the places filed under its own letter groups, which are then looked for in full. So a
+    text is compared with few places, however many there are. Rows without text or place get ``default`` and null.
     """
-    places = gazetteer.select("rank", "place", "region").orderBy("rank").limit(max_places + 1).collect()
-    if len(places) <= max_places:
-        place: Column = F.lit(None).cast("string")
-        region: Column = F.lit(default)
-        for row in reversed(places):
-            hit = F.col(text).contains(row["place"])
-            place = F.when(hit, F.lit(row["place"])).otherwise(place)
-            region = F.when(hit, F.lit(row["region"])).otherwise(region)
-        return df.withColumn("region", region).withColumn("matched_place", place)
-    from mediascope.operators.matching import first_place_match
-
-    return first_place_match(df, text, gazetteer, default)
+    places = gazetteer.where(F.col("place").isNotNull()).select("rank", "place", "region")
+    sizes = [r[0] for r in places.select(F.least(F.length("place"), F.lit(3))).distinct().collect()] or [3]
+    size = F.least(F.length("place"), F.lit(3))
+    groups = [F.when(size == n, _letter_groups("place", [n])) for n in sizes]
+    filed = places.select("*", F.explode(F.coalesce(*groups)).alias("group"))
+    shared = filed.groupBy("group").agg(F.count("*").alias("n"))
+    index = filed.join(shared, "group").groupBy("rank", "place", "region").agg(F.min(F.struct("n", "group"))["group"].alias("group"))
+    texts = df.where(F.col(text).isNotNull()).select(*text_key(text), F.col(text).alias("_text"))
+    proposed = texts.withColumn("group", F.explode(_letter_groups("_text", sizes))).join(bounded_broadcast(index), "group")
+    found = proposed.where(F.contains("_text", "place")).groupBy("_tk1", "_tk2").agg(F.min(F.struct("rank", "place", "region")).alias("_hit"))
+    joined = df.withColumns(dict(zip(("_tk1", "_tk2"), text_key(text)))).join(found, ["_tk1", "_tk2"], "left")
+    region = F.when(F.col("_hit").isNull(), F.lit(default)).otherwise(F.col("_hit.region"))
+    return joined.withColumn("region", region).withColumn("matched_place", F.col("_hit.place")).drop("_tk1", "_tk2", "_hit")
 
 
 def keep_cleaned(index: DataFrame, articles: DataFrame, key: str = "article_key") -> DataFrame:
