@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Elements whose content is no text of the page.
-HIDDEN = "script style noscript template title svg math iframe object canvas video audio select option textarea button"
+HIDDEN = "script style noscript template title svg math iframe object canvas video audio select datalist option textarea button"
 # Elements that never hold article text, wherever they stand.
 APART = {"nav", "footer", "aside", "dialog", "menu"}
 MAIN = {"article", "main"}
@@ -36,14 +36,18 @@ INLINE = {*"a abbr acronym b bdi bdo big cite code data del dfn em font i img in
 ENDS = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 # Words in a class, id or role that name boilerplate, and words that name content.
 BAD = {*"ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice notices alert "
-       "popup modal overlay paywall subscribe subscription newsletter signup login sidebar side aside widget menu menubar nav navbar navigation "
-       "breadcrumb breadcrumbs pagination pager share sharing social related recommended recommendations footer masthead toolbar tags "
-       "comment comments respond replies reply disqus discussion complementary contentinfo search".split()}
+       "popup modal overlay paywall subscribe subscription newsletter signup login sidebar aside menu menubar nav navbar navigation "
+       "breadcrumb breadcrumbs pagination pager related recommended recommendations footer masthead toolbar "
+       "comment comments respond replies reply disqus discussion complementary contentinfo".split()}
+# Words that name boilerplate as well as parts of an article, such as ``side-by-side``. In an article they are only a cost.
+DOUBTFUL = {*"side widget share sharing social tags search".split()}
 GOOD = {*"article content entry post story main body text".split()}
 
+# What follows the name in a tag. Quotes count only at the start of a value.
+REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))*+"""
 TOKEN = re.compile(
-    rf"<!--(?:.*?-->|.*)|<({'|'.join(HIDDEN.split())})(?=[\s/>])(?:.*?</\1\s*>|.*)|<[!?][^>]*(?:>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|[^>]*(?:>|$))", re.S | re.I)
+    rf"<!--(?:.*?-->|.*)|<(?:svg|math)(?=[\s/>]){REST}(?<=/)>|<({'|'.join(HIDDEN.split())})(?=[\s/>])(?:.*?</\1\s*>|.*)|<[!?][^>]*(?:>|$)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({REST}>|[^>]*(?:>|$))", re.S | re.I)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -52,6 +56,9 @@ PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CERTAIN, INSIDE, BESIDE, SIBLING = 1000, 60, 12, 8
 # An article in a named frame counts if it has more than this many times the text of any article outside.
 OUTWEIGHS = 2
+# A doubtful name takes away most of what being in the article counts for, and has a cost that all text of the element
+# together can outweigh.
+DOUBTED, DOUBT = 10, 15
 
 
 class Place(NamedTuple):
@@ -62,6 +69,8 @@ class Place(NamedTuple):
     frames: tuple[frozenset[str], ...] = ()
     # Number of the outermost element within the last frame that says it is content.
     story: int = 0
+    # Number of the outermost element with a doubtful name within the article.
+    doubtful: int = 0
 
 
 class Block(NamedTuple):
@@ -84,7 +93,11 @@ def _within(name: str, attributes: str, number: int, outer: Place) -> Place:
             return Place(-CERTAIN)
         if key in ("class", "id", "role"):
             words.update(w.lower() for w in PART.findall(value))
-    if name == "form" or BAD & words:
+    if outer.doubtful:
+        return Place(-CERTAIN) if BAD & words else outer
+    if DOUBTFUL & words and not BAD & words and outer.story and name not in MAIN:
+        return Place(DOUBTED, outer.frames, outer.story, number)
+    if name == "form" or (BAD | DOUBTFUL) & words:
         return Place(INSIDE * (name in MAIN), (*outer.frames, frozenset(words)), number * (name in MAIN))
     if name in MAIN or GOOD & words:
         return Place(INSIDE, outer.frames, outer.story or number)
@@ -171,29 +184,47 @@ def minimum_cut(source: list[int], sink: list[int], edges: list[tuple[int, int,
     for a, b, capacity in edges:
         around[a][b] = around[a].get(b, 0) + capacity
         around[b][a] = around[b].get(a, 0) + capacity
-    # Flow goes from nodes that lean to the source to nodes that lean to the sink, by shortest paths while there are any.
+    # Flow goes from nodes that lean to the source to nodes that lean to the sink. Each search finds how far every node is
+    # from the former; then all shortest paths are filled at once.
     while True:
-        came: dict[int, int] = {i: -1 for i, x in enumerate(excess) if x > 0}
-        queue, goal = list(came), -1
+        far = {i: 0 for i, x in enumerate(excess) if x > 0}
+        starts, queue, goal = list(far), list(far), None
         for i in queue:
-            if excess[i] < 0:
-                goal = i
+            if goal is not None and far[i] >= goal:
                 break
             for j, capacity in around[i].items():
-                if capacity and j not in came:
-                    came[j] = i
+                if capacity and j not in far:
+                    far[j] = far[i] + 1
                     queue.append(j)
-        if goal < 0:
-            return [i in came for i in range(len(source))]
-        path = [goal]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(excess[path[-1]], -excess[goal], *(around[b][a] for a, b in zip(path, path[1:])))
-        excess[path[-1]] -= flow
-        excess[goal] += flow
-        for a, b in zip(path, path[1:]):
-            around[b][a] -= flow
-            around[a][b] += flow
+                    if excess[j] < 0:
+                        goal = far[j]
+        if goal is None:
+            return [i in far for i in range(len(source))]
+        # Neighbours not yet tried: one that leads nowhere is not entered again in this turn.
+        untried = {i: list(around[i]) for i in far}
+        for start in starts:
+            path = [start]
+            while path and excess[start] > 0:
+                i = path[-1]
+                if excess[i] < 0:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(excess[start], -excess[i], *(around[a][b] for a, b in steps))
+                    excess[start] -= flow
+                    excess[i] += flow
+                    for a, b in steps:
+                        around[a][b] -= flow
+                        around[b][a] += flow
+                    path = [start]
+                elif untried[i] and far[i] < goal:
+                    j = untried[i][-1]
+                    if around[i][j] and far.get(j) == far[i] + 1:
+                        path.append(j)
+                    else:
+                        untried[i].pop()
+                else:
+                    path.pop()
+                    if path:
+                        untried[path[-1]].pop()
 
 
 def main_text(page: str | None) -> str:
@@ -201,13 +232,21 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     lean = leans(blocks)
-    source, sink = zip(*map(costs, blocks, lean))
-    edges, latest = [], {}
+    source, sink = map(list, zip(*map(costs, blocks, lean)))
+    edges, latest, doubtful = [], {}, {}
     for i, block in enumerate(blocks):
         # Elements that speak for themselves are islands: nothing ties them to what surrounds them.
         if lean[i] <= -CERTAIN:
             continue
-        if i and lean[i - 1] > -CERTAIN:
+        if element := block.place.doubtful:
+            # The element is a node of its own, and its text goes where it goes.
+            if element not in doubtful:
+                doubtful[element] = len(source)
+                source.append(0)
+                sink.append(DOUBT)
+            edges.append((doubtful[element], i, CERTAIN))
+            continue
+        if i and lean[i - 1] > -CERTAIN and not blocks[i - 1].place.doubtful:
             edges.append((i - 1, i, BESIDE))
         if block.parent in latest:
             edges.append((latest[block.parent], i, SIBLING))

@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 import pytest
 
@@ -48,6 +49,29 @@ def test_frames_named_after_a_part_of_the_page(page):
     assert main_text(page) == "Title\nIt was a long day for everyone in the small town, and it was not over yet.\nYes."
 
 
+@pytest.mark.parametrize("page", [
+    f"<article><svg class='i'/>{STORY}</article>",
+    f"<article><svg><path d='M0'/></svg><math display=block />{STORY}</article>",
+    f"<article><p title=it's></p>{STORY}</article><p title=it's></p>",
+    f"<article title='a > b' data-x=a='b>{STORY}</article>",
+    f"<article><datalist><option value=1><option value=2></datalist>{STORY}</article>",
+    f"<article><div class='side-by-side'>{STORY}</div></article>",
+    f"<main><div class='builder-widget text-share'>{STORY}<div class='related'><p>Read this long story about the same small town next, too.</p></div></div></main>",
+    f"<article>{STORY}<div class='share'><p>Share this story with your friends.</p><a href='/x'>Send</a></div></article>",
+])
+def test_markup_that_hides_no_text(page):
+    assert main_text(page) == "Title\nIt was a long day for everyone in the small town, and it was not over yet.\nYes."
+
+
+def test_long_page_takes_seconds():
+    rng = random.Random(5)
+    lines = [" ".join(["word"] * rng.choice((1, 3, 12, 30))) + rng.choice(("", ".")) for _ in range(50_000)]
+    page = "".join(f"<div><p>{x}</p>" + "</div>" * rng.randint(0, 2) for x in lines)
+    start = time.monotonic()
+    assert main_text(page)
+    assert time.monotonic() - start < 30
+
+
 def test_minimum_cut_is_the_cheapest():
     rng = random.Random(3)
     for _ in range(200):
