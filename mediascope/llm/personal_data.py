@@ -8,6 +8,8 @@ the next round, until a round accepts nothing new.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +27,64 @@ PATTERNS = {
 IDENTIFIER = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]{8})[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 LONGEST_CONTEXT = 40
 SHORTEST_IDENTIFIER = 8
+# Code points of a text that are read to find a place in it.
+BLOCK = 4096
 
 # A pattern is trusted if it has this many known instances, and they are this share of all (two more count as unknown).
 LEAST_KNOWN = 3
 TRUSTED = 0.6
 
 
-def _places(matches: str, gaps: str) -> Column:
-    """(match, start, before) of each match; it starts behind all earlier matches and the gaps between them."""
-    total = lambda sizes: F.aggregate(sizes, F.lit(0), lambda a, b: a + b)
-    start = lambda i: total(F.transform(F.slice(gaps, 1, i + 1), lambda x: x["size"])) + total(F.transform(F.slice(matches, 1, i), F.length))
-    return F.transform(matches, lambda x, i: F.struct(x.alias("match"), start(i).alias("start"), F.get(gaps, i)["before"].alias("before")))
+def _running(values: Column, start: int, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each of the whole numbers ``values`` merged with all before it.
+
+    An array is copied whenever it grows, so the results are put together in blocks of about the square root of their number.
+    """
+    none = F.array().cast("array<int>")
+    width = F.ceil(F.sqrt(F.size(values))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.slice(values, i * width + 1, width))
+
+    def step(done: Column, x: Column) -> Column:
+        now = merge(done["now"], x)
+        return F.struct(now.alias("now"), F.concat(done["all"], F.array(now)).alias("all"))
+
+    def block(done: Column, xs: Column) -> Column:
+        return F.aggregate(xs, F.struct(done["now"].alias("now"), none.alias("all")), step,
+                           lambda x: F.struct(x["now"].alias("now"), F.concat(done["all"], F.array(x["all"])).alias("all")))
+
+    first = F.struct(F.lit(start).alias("now"), F.array().cast("array<array<int>>").alias("all"))
+    return F.when(F.size(values) > 0, F.flatten(F.aggregate(blocks, first, block, lambda x: x["all"]))).otherwise(values)
+
+
+def _places(rows: DataFrame, kinds: list[str]) -> DataFrame:
+    """Adds p_<kind>, (match, start, before) of each match; it starts behind all earlier matches and the gaps between them."""
+    # Arrays are zipped, not looked up by index: Spark may put what an array comes from in place of its name, and would then
+    # work it out again for each element.
+    lengths = lambda k: F.concat(F.array(F.lit(0)), F.transform(f"m_{k}", F.length))
+    rows = rows.withColumns({f"s_{k}": F.zip_with(f"g_{k}", lengths(k), lambda gap, length: gap["size"] + length) for k in kinds})
+    rows = rows.withColumns({f"s_{k}": _running(F.col(f"s_{k}"), 0, lambda a, b: a + b) for k in kinds})
+
+    def places(k: str) -> Column:
+        starts = F.zip_with(f"s_{k}", f"g_{k}", lambda start, gap: F.struct(start.alias("start"), gap["before"].alias("before")))
+        found = F.zip_with(f"m_{k}", starts, lambda x, y: F.struct(x.alias("match"), y["start"].alias("start"), y["before"].alias("before")))
+        # The gap behind the last match has none of its own.
+        return F.coalesce(F.filter(found, lambda x: x["match"].isNotNull()), F.array())
+
+    return rows.withColumns({f"p_{k}": places(k) for k in kinds})
+
+
+def _apart(rows: DataFrame, words: str, spans: str) -> DataFrame:
+    """Leaves those ``words`` that overlap none of the ``spans``, comparing each with its neighbours in order of place only."""
+    last = 2**31 - 1
+    both = lambda c, span: F.transform(c, lambda x: F.struct(x["start"], x["end"], F.lit(span).alias("span"), x.alias("x")))
+    rows = rows.withColumn("_o", F.when((F.size(words) > 0) & (F.size(spans) > 0), F.array_sort(F.concat(both(words, False), both(spans, True)))))
+    ends = F.transform("_o", lambda x: F.when(x["span"], x["end"]).otherwise(0))
+    starts = F.transform(F.reverse("_o"), lambda x: F.when(x["span"], x["start"]).otherwise(last))
+    rows = rows.withColumns({"_e": ends, "_s": starts})
+    # How far the spans before reach, and where the next one starts.
+    room = F.zip_with(_running(F.col("_e"), 0, F.greatest), F.reverse(_running(F.col("_s"), last, F.least)), lambda a, b: F.struct(a.alias("from"), b.alias("to")))
+    free = F.zip_with("_o", room, lambda x, y: F.when(~x["span"] & (y["from"] <= x["start"]) & (y["to"] >= x["end"]), x["x"]))
+    return rows.withColumn(words, F.when(F.col("_o").isNull(), F.col(words)).otherwise(F.array_compact(free))).drop("_o", "_e", "_s")
 
 
 def _luhn(digits: Column) -> Column:
@@ -71,7 +120,7 @@ def scanned(texts: DataFrame) -> DataFrame:
     found = texts.withColumns({f"m_{k}": F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in patterns.items()})
     gap = lambda x: F.struct(F.length(x).alias("size"), F.right(x, F.lit(LONGEST_CONTEXT)).alias("before"))
     found = found.withColumns({f"g_{k}": F.when(F.size(f"m_{k}") > 0, F.transform(F.split("text", p, -1), gap)) for k, p in patterns.items()})
-    found = found.select(*names, *(_places(f"m_{k}", f"g_{k}").alias(f"p_{k}") for k in patterns))
+    found = _places(found, list(patterns)).select(*names, *(f"p_{k}" for k in patterns))
     last_word = lambda x: F.lower(F.regexp_extract(x, r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
 
     def span(kind: str, match: Column, start: Column, before: Column) -> Column:
@@ -85,8 +134,8 @@ def scanned(texts: DataFrame) -> DataFrame:
     core = lambda x: F.regexp_extract(x, r"^[\"'(\[<{]*+(.*?)[\"')\]>}.,;:!?]*$", 1)
     opening = lambda x: F.length(F.regexp_extract(x, r"^[\"'(\[<{]*+", 0))
     words = F.transform("p_id", lambda x: span("id", core(x["match"]), x["start"] + opening(x["match"]), x["before"]))
-    apart = lambda x: (F.length(x["match"]) >= SHORTEST_IDENTIFIER) & ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-    return found.select(*names, base.alias("base"), words.alias("words")).select(*names, "base", F.filter("words", apart).alias("others"))
+    long_enough = F.filter(words, lambda x: F.length(x["match"]) >= SHORTEST_IDENTIFIER)
+    return _apart(found.select(*names, base.alias("base"), long_enough.alias("others")), "others", "base")
 
 
 def accepted(instances: DataFrame) -> DataFrame:
@@ -126,25 +175,35 @@ def personal_data_key(id: str, text: str) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), id, text).alias("b"))
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """``text`` with the kind of data in place of each span; what overlaps an earlier span goes with it."""
-    ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"], x["end"], x["kind"])))
+def masked(docs: DataFrame, text: str, spans: str) -> DataFrame:
+    """``docs`` with the kind of data in place of each of the ``spans`` in ``text``; what overlaps an earlier span goes with it."""
+    # To find a place in a string, all before it is read, so the text is cut into blocks first.
+    width = F.lit(BLOCK)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / width).cast("int")), lambda i: F.substring(text, i * width + 1, width))
 
-    def put(done: Column, x: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
-        mark = F.when(x["start"] >= done["at"], F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.concat(done["text"], gap, mark).alias("text"))
+    def part(start: Column, end: Column) -> Column:
+        first = F.floor(start / width).cast("int")
+        around = F.array_join(F.slice("_b", first + 1, F.floor(end / width).cast("int") - first + 1), "")
+        return F.when(end > start, F.substring(around, start % width + 1, end - start)).otherwise("")
 
-    return F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), put,
-                       lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    rows = docs.withColumns({"_b": blocks, "_o": F.array_sort(F.transform(spans, lambda x: F.struct(x["start"], x["end"], x["kind"])))})
+    rows = rows.withColumn("_e", F.transform("_o", lambda x: x["end"]))
+    rows = rows.withColumn("_e", _running(F.col("_e"), 0, F.greatest))
+    before = lambda i: F.when(i > 0, F.get("_e", i - 1)).otherwise(0)
+    mark = lambda x, i: F.when(x["start"] >= before(i), F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]"))).otherwise("")
+    pieces = F.transform("_o", lambda x, i: F.concat(part(before(i), x["start"]), mark(x, i)))
+    rest = part(F.coalesce(F.array_max("_e"), F.lit(0)), F.length(text))
+    changed = F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(F.col(text))
+    return rows.withColumn(text, changed).drop("_b", "_o", "_e")
 
 
 def mask_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the kind of data in place of every span of personal data in ``text``."""
     found = find_personal_data(docs, id, text).where("size(spans) > 0").groupBy("_key").agg(F.first("spans").alias("_spans"))
-    joined = docs.withColumn("_key", personal_data_key(id, text)).join(found, "_key", "left")
-    changed = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(masked(F.col(text), F.col("_spans")))
-    return joined.withColumn(text, changed).select(docs.columns)
+    # Columns of the caller's may have any name, so they travel as one.
+    rows = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"), personal_data_key(id, text).alias("_key"))
+    changed = masked(rows.join(found, "_key", "left"), "_text", "_spans")
+    return changed.select(*(F.col("_text").alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))
 
 
 def personal_data(spark, sf_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
+import random
 import re
+import time
 from collections import Counter
 
-from pyspark.sql import functions as F
 from tests.llm.texts import mixed_texts
 
-from mediascope.llm.personal_data import find_personal_data, masked
+from mediascope.llm.personal_data import find_personal_data, mask_personal_data, masked
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -60,7 +61,24 @@ def test_bootstrapping_finds_identifiers_of_known_form_and_context(spark):
 def test_masking(spark):
     rows = [("é a@b.de, 1.2.3.4!", [("email", 2, 8), ("ip", 10, 17)]), ("abcdef", [("card", 1, 4), ("phone", 2, 5)]), ("none", []), ("", [])]
     df = spark.createDataFrame(rows, "text string, spans array<struct<kind:string,start:int,end:int>>")
-    assert [r[0] for r in df.select(masked(F.col("text"), F.col("spans"))).collect()] == ["é [EMAIL], [IP]!", "a[CARD]f", "none", ""]
+    assert [r[0] for r in masked(df, "text", "spans").collect()] == ["é [EMAIL], [IP]!", "a[CARD]f", "none", ""]
+
+
+def test_masking_keeps_clashing_columns_and_long_texts(spark):
+    text = "é" * 5000 + " a@b.de " + "x" * 8183 + " 10.1.2.3"
+    rows = spark.createDataFrame([(1, text, "k", "b"), (2, None, None, None), (2, "", "k", "o")], "doc_id long, text string, _key string, _b string")
+    found = {(r.text, r._key, r._b) for r in mask_personal_data(rows).collect()}
+    assert found == {("é" * 5000 + " [EMAIL] " + "x" * 8183 + " [IP]", "k", "b"), (None, None, None), ("", "k", "o")}
+
+
+def test_long_text_of_identifiers_takes_seconds(spark):
+    rng = random.Random(8)
+    words = [rng.choice((f"ab{i:07}", f"u{i}@mail.example", f"10.{i % 256}.3.4", "word")) for i in range(80_000)]
+    text = " ".join(words)
+    start = time.monotonic()
+    row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert time.monotonic() - start < 60
+    assert spans(row.base) == base(text)
 
 
 def test_no_rows(spark):
