@@ -304,7 +304,8 @@ def linked_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedd
     dims = common.dims if common else 1
     all_rows = vectors.select(F.coalesce(F.col(id).cast("long"), F.lit(NO_ID)).alias("owner"), F.col(vector).cast("array<double>").alias("vector"))
     rows = all_rows.withColumn("point", F.monotonically_increasing_id()).mapInArrow(packed(dims), "owner long, vector array<double>, point long, short binary").checkpoint()
-    points = rows.where("short is not null")
+    # Spark takes an array for a single number, so it would broadcast vectors of any count that look small enough.
+    points = rows.where("short is not null").hint("merge")
     lists = neighbours(points, PLACES, dims, round(least * ONE) - SLACK)
     near = lists.select("point", F.explode("near").alias("x")).where(F.col("x.c") >= least * ONE - SLACK)
     pairs = near.select(F.least("point", "x.o").alias("a"), F.greatest("point", "x.o").alias("b")).distinct()

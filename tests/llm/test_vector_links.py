@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from mediascope.llm import vector_links
 from mediascope.llm.vector_links import linked_embeddings, linked_vectors
 
 
@@ -66,3 +67,18 @@ def test_registered_columns(spark, data_root, folder):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{data_root}/{folder}/embeddings.parquet").collect()]
     found = linked_embeddings(spark, f"{data_root}/{folder}").collect()
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == brute_force(rows)
+
+
+def test_vectors_are_never_broadcast(spark, tmp_path, monkeypatch):
+    plans, exact = [], vector_links._cosines
+
+    def recorded(pairs, points):
+        found = exact(pairs, points)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(vector_links, "_cosines", recorded)
+    # A small file of large vectors.
+    spark.range(400).selectExpr("id AS vec_id", "array_repeat(CAST(id % 7 + 1 AS double), 300) AS embedding").write.parquet(str(tmp_path / "vectors"))
+    assert linked_vectors(spark.read.parquet(str(tmp_path / "vectors"))).where("n_links = 399").count() == 400
+    assert plans and not any("BroadcastHashJoin" in plan for plan in plans)
