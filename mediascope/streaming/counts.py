@@ -82,10 +82,17 @@ def hit_changes(messages: DataFrame, queries: dict[str, list[list[str]]], granul
     return rows.groupBy("chat", "run").applyInPandasWithState(changed_hits, CHANGES, "versions string", "update", GroupStateTimeout.NoTimeout)
 
 
+def summed(changes: DataFrame) -> DataFrame:
+    """The changes of each query and bucket, in one partition as they are few.
+
+    They are gathered after they are summed: with ``coalesce``, one task would hold the sums of every partition at once.
+    """
+    return changes.groupBy("query", "bucket_start").agg(F.sum("delta").alias("delta")).where("delta != 0").repartition(1)
+
+
 def write_changes(changes: DataFrame, batch: int, path: str) -> None:
     """Writes the summed changes of a micro-batch, in place of what an earlier attempt at it has written."""
-    sums = changes.groupBy("query", "bucket_start").agg(F.sum("delta").alias("delta")).where("delta != 0")
-    sums.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    summed(changes).write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
 def count_stream(spark: SparkSession, landing: str, changes: str, checkpoint: str, queries: dict[str, list[list[str]]],

@@ -79,3 +79,10 @@ def test_counts_after_a_stop_between_writes(spark, tmp_out):
         SC.write_changes = write
     SC.count_stream(spark, landing, changes, ckpt, queries)
     assert counts(spark, changes) == {("housing", 1): 2}
+
+
+def test_changes_are_summed_before_they_are_gathered(spark):
+    rows = [("q", T0, 1), ("q", T0, 1), ("r", T0, 1), ("r", T0, -1)]
+    sums = SC.summed(spark.createDataFrame(rows, SC.CHANGES).repartition(4))
+    assert [tuple(r) for r in sums.collect()] == [("q", T0, 2)] and sums.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in sums._jdf.queryExecution().executedPlan().toString()
